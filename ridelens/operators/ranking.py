@@ -1,37 +1,34 @@
-"""Global ordering without funnelling rows through one task.
+"""Ordinal positions without funnelling rows through one task.
 
-``global_positions`` numbers rows 1..n in a total order. The rows are range
-partitioned on the order columns (sampling picks the bounds, so partitions are
-balanced), numbered inside each partition, and shifted by the row counts of the
-partitions before them. Only one small row per partition is ever combined.
+Rows are range partitioned on the (group, order) columns, so sampling balances
+the partitions even when one group is huge; rows are numbered inside each
+partition and shifted by the row counts of the partitions before them. Only one
+small row per (group, partition) is ever combined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.ranks import prefix_sum
 
-def global_positions(df: DataFrame, order: list, out: str = "position",
-                     num_partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1-based position of each row in the total order ``order``.
 
-    ``order`` must identify rows uniquely (add a tie-break column) so positions
-    are reproducible.
+def group_positions(df: DataFrame, order: list, partition_by: list[str] | None = None,
+                    out: str = "position") -> DataFrame:
+    """Add ``out`` = 1-based position of each row in ``order`` within its group.
+
+    ``order`` must identify rows uniquely within a group so positions are
+    reproducible.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *cols).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*cols)))
-    sizes = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__off", F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("__pid", F.coalesce(F.col("__off"), F.lit(0)).alias("__off"))
-    return (local.join(F.broadcast(offsets), "__pid")
-            .withColumn(out, (F.col("__off") + F.col("__rn")).cast("long"))
-            .drop("__pid", "__rn", "__off"))
+    marked = df.withColumn("__one", F.lit(1).cast("long"))
+    ranked = prefix_sum(marked, "__one", order, partition_by, out=out, inclusive=True)
+    return ranked.drop("__one")
+
+
+def global_positions(df: DataFrame, order: list, out: str = "position") -> DataFrame:
+    """Add ``out`` = 1-based position of each row in the total order ``order``."""
+    return group_positions(df, order, None, out)
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
