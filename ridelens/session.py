@@ -60,3 +60,24 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 def fresh_workspace(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the shared folder (one per run)."""
     return workspace(spark, *parts, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the shared folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root + "/ridelens/checkpoints")
+    return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used inside iterative jobs so each round starts from stored rows instead of
+    re-planning (and, after an executor loss, recomputing) every earlier round.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
