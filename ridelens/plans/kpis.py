@@ -269,3 +269,144 @@ def kpi_dashboard(spark, source, as_of=T.AS_OF, tz: str = T.LOCAL_TZ) -> DataFra
     for block in (realtime, hourly, trend, zones, vehicles):
         out = out.crossJoin(block)
     return out.withColumn("as_of", T.lit_ts(as_of))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names,
+# reference time 2025-09-01 00:00 UTC) stating what the jobs above return.
+
+WAIT_TIME_KPI_SQL = """
+SELECT round(avg(wait), 1) AS avg_wait_min,
+       round(median(wait), 1) AS median_wait_min,
+       round(avg(trip), 1) AS avg_trip_duration_min,
+       count(*) AS rides
+FROM (
+  SELECT greatest((epoch_us(trip_started_at) - epoch_us(created_at)) / 60000000.0, 0.0) AS wait,
+         (epoch_us(completed_at) - epoch_us(trip_started_at)) / 60000000.0 AS trip
+  FROM rides
+  WHERE status = 'COMPLETED'
+    AND created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY
+    AND trip_started_at IS NOT NULL AND completed_at IS NOT NULL
+    AND trip_started_at > created_at AND completed_at > trip_started_at
+) w
+"""
+
+HOURLY_DEMAND_TODAY_SQL = """
+SELECT CAST(hour(timezone('Africa/Tunis', created_at)) AS INTEGER) AS hour,
+       count(*) AS ride_count,
+       CAST(sum(coalesce(price_final, 0)) AS DOUBLE) AS revenue
+FROM rides
+WHERE CAST(timezone('Africa/Tunis', created_at) AS DATE) = DATE '2025-08-31'
+GROUP BY 1
+"""
+
+DAILY_TREND_7D_SQL = """
+SELECT CAST(timezone('Africa/Tunis', completed_at) AS DATE) AS day,
+       count(*) FILTER (WHERE status = 'COMPLETED') AS completed,
+       count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled,
+       CAST(round(sum(coalesce(price_final, 0)), 2) AS DOUBLE) AS revenue,
+       round(avg(coalesce(CAST(price_final AS DOUBLE), CAST(price_estimate AS DOUBLE))), 2) AS avg_fare
+FROM rides
+WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY
+GROUP BY 1
+"""
+
+TOP_ZONES_30D_SQL = """
+WITH z AS (
+  SELECT w.id AS zone_id, w.ville AS zone, count(*) AS total_rides,
+         CAST(round(sum(coalesce(r.price_final, 0)), 2) AS DOUBLE) AS revenue,
+         round(avg(coalesce(r.surge_multiplier, 1.0)), 3) AS avg_surge,
+         count(DISTINCT r.driver_id) AS unique_drivers
+  FROM rides r
+  JOIN drivers d ON d.user_id = r.driver_id
+  JOIN work_areas w ON w.id = d.work_area_id
+  WHERE r.status = 'COMPLETED' AND r.created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY
+  GROUP BY w.id, w.ville
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY total_rides DESC, zone_id) AS INTEGER) AS zone_rank FROM z
+)
+SELECT zone_id, zone, zone_rank, total_rides, revenue, avg_surge, unique_drivers
+FROM ranked WHERE zone_rank <= 10
+"""
+
+OVERVIEW_KPIS_GROWTH_SQL = """
+WITH a AS (
+  SELECT
+    coalesce(CAST(sum(price_final) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY) AS DOUBLE), 0.0) AS cur_rev,
+    count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY) AS cur_n,
+    coalesce(CAST(sum(price_final) FILTER (WHERE created_at BETWEEN TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 14 DAY
+                                                               AND TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY) AS DOUBLE), 0.0) AS prev_rev,
+    count(*) FILTER (WHERE created_at BETWEEN TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 14 DAY
+                                          AND TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY) AS prev_n
+  FROM rides WHERE status = 'COMPLETED'
+), d AS (
+  SELECT count(*) FILTER (WHERE availability_status IN ('online', 'on_trip')) AS active_drivers,
+         coalesce(round(avg(rating_average), 2), 0.0) AS avg_rating
+  FROM drivers
+)
+SELECT cur_rev AS total_revenue_7d, cur_n AS total_rides_7d, active_drivers, avg_rating,
+       CASE WHEN prev_rev = 0 THEN 0.0 ELSE round(100.0 * (cur_rev - prev_rev) / prev_rev, 2) END AS revenue_growth_pct,
+       CASE WHEN prev_n = 0 THEN 0.0 ELSE round(100.0 * (cur_n - prev_n) / prev_n, 2) END AS rides_growth_pct
+FROM a, d
+"""
+
+KPI_GLOBAL_ROW_SQL = """
+WITH v AS (
+  SELECT count(*) AS total_rides,
+         count(*) FILTER (WHERE status = 'COMPLETED') AS completed,
+         count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled,
+         count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 24 HOUR) AS rides_today,
+         count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 1 HOUR
+                          AND status <> 'CANCELLED') AS rides_last_hour,
+         round(avg(coalesce(CAST(price_final AS DOUBLE), CAST(price_estimate AS DOUBLE))), 2) AS avg_fare,
+         CAST(coalesce(round(sum(price_final) FILTER (WHERE status = 'COMPLETED' AND price_final >= 0
+              AND completed_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 24 HOUR), 2), 0) AS DOUBLE) AS revenue_today,
+         CAST(coalesce(round(sum(price_final) FILTER (WHERE status = 'COMPLETED' AND price_final >= 0
+              AND completed_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY), 2), 0) AS DOUBLE) AS revenue_week,
+         CAST(coalesce(round(sum(price_final) FILTER (WHERE status = 'COMPLETED' AND price_final >= 0), 2), 0) AS DOUBLE) AS revenue_total
+  FROM rides
+), d AS (
+  SELECT count(*) AS total_drivers,
+         count(*) FILTER (WHERE availability_status = 'online') AS online_now,
+         count(*) FILTER (WHERE availability_status = 'on_trip') AS on_trip,
+         count(*) FILTER (WHERE availability_status = 'offline') AS offline,
+         round(avg(rating_average), 2) AS avg_driver_rating,
+         round(avg(total_trips), 1) AS avg_trips_per_driver
+  FROM drivers WHERE deleted_at IS NULL AND availability_status <> 'setup_required'
+), p AS (
+  SELECT count(DISTINCT r.passenger_id) FILTER (WHERE r.created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 24 HOUR) AS active_passengers_today,
+         count(DISTINCT r.passenger_id) FILTER (WHERE r.created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY) AS active_passengers_week,
+         round(avg(g.passenger_rating), 2) AS avg_passenger_rating
+  FROM rides r LEFT JOIN ride_ratings g ON g.ride_id = r.id
+  WHERE r.created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY
+)
+SELECT total_rides, completed, cancelled, rides_today, rides_last_hour,
+       round(100.0 * cancelled / total_rides, 2) AS cancellation_rate_pct, avg_fare,
+       revenue_today, revenue_week, revenue_total, total_drivers, online_now, on_trip, offline,
+       avg_driver_rating, avg_trips_per_driver, active_passengers_today, active_passengers_week,
+       avg_passenger_rating
+FROM v, d, p
+"""
+
+HOURLY_RIDE_COUNTS_SQL = """
+SELECT date_trunc('hour', created_at) AS hour_bucket,
+       count(*) AS ride_count,
+       count(*) FILTER (WHERE status = 'COMPLETED') AS completed,
+       CAST(coalesce(sum(coalesce(price_final, 0)) FILTER (WHERE status = 'COMPLETED'), 0) AS DOUBLE) AS revenue
+FROM rides
+WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 168 HOUR
+  AND created_at < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+GROUP BY 1
+"""
+
+REVENUE_DAY_DOW_HOUR_SQL = """
+SELECT date_trunc('day', created_at) AS day,
+       CAST(dayofweek(created_at) AS INTEGER) AS day_of_week,
+       CAST(hour(created_at) AS INTEGER) AS hour_of_day,
+       CAST(sum(price_final) AS DOUBLE) AS total_revenue,
+       avg(CAST(price_final AS DOUBLE)) AS avg_price,
+       avg(distance_km_real) AS avg_distance,
+       count(*) AS ride_count
+FROM rides
+WHERE status = 'COMPLETED' AND created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY
+GROUP BY 1, 2, 3
+"""
