@@ -104,3 +104,38 @@ def unified_alert_feed(spark, source, as_of=T.AS_OF) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy(F.desc("score"), "alert_type", "affected_entity")
+
+
+# Reference SQL (DuckDB dialect, reference time 2025-09-01 00:00 UTC).
+
+SURGE_MISMATCH_ALERTS_SQL = """
+WITH r AS (
+  SELECT id, CAST(price_final AS DOUBLE) / CAST(price_estimate AS DOUBLE) AS actual_ratio, surge_multiplier
+  FROM rides
+  WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 2 HOUR
+    AND created_at < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+    AND price_estimate > 0 AND price_final IS NOT NULL
+), d AS (SELECT *, abs(actual_ratio - coalesce(surge_multiplier, 1.0)) AS delta FROM r)
+SELECT id AS affected_entity, 'SURGE_MISMATCH' AS alert_type,
+       CASE WHEN delta > 1 THEN 'HIGH' ELSE 'MEDIUM' END AS severity,
+       least(1.0, delta / 2.0) AS score, actual_ratio, surge_multiplier, delta
+FROM d WHERE delta > 0.5
+"""
+
+RATING_DRIFT_ALERTS_SQL = """
+WITH recent AS (
+  SELECT r.driver_id, avg(g.driver_rating) AS recent_avg, count(*) AS recent_count
+  FROM ride_ratings g JOIN rides r ON r.id = g.ride_id
+  WHERE g.driver_rating IS NOT NULL
+    AND r.completed_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY
+    AND r.completed_at < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+  GROUP BY r.driver_id
+), j AS (
+  SELECT recent.*, d.rating_average AS historical_avg, abs(recent_avg - d.rating_average) AS drift
+  FROM recent JOIN drivers d ON d.user_id = recent.driver_id
+)
+SELECT driver_id AS affected_entity, 'RATING_DRIFT' AS alert_type,
+       CASE WHEN drift < 1 THEN 'MEDIUM' ELSE 'HIGH' END AS severity,
+       least(1.0, drift / 2.0) AS score, recent_avg, recent_count, historical_avg, drift
+FROM j WHERE recent_count >= 5 AND drift > 0.5
+"""

@@ -41,7 +41,7 @@ def dispatch_policy_fitted_q(spark, source, as_of=T.AS_OF, iterations: int = 10,
         train = data.withColumn("features", array_to_vector(
             F.concat(F.col("state"), F.array(F.col("action").cast("double")))))
         model = GBTRegressor(featuresCol="features", labelCol="target", maxIter=trees, maxDepth=depth,
-                             seed=42).fit(train)
+                             seed=42).fit(materialize(train))
         q0 = _q(model, tr, "next_state", 0, "q0")
         q1 = _q(model, q0, "next_state", 1, "q1")
         data = materialize(q1.withColumn(

@@ -21,6 +21,7 @@ from ridelens.plans.ml import registry
 from ridelens.plans.ml.smote import CHURN_FEATURES, oversample_minority
 from ridelens.plans.ml.split import plain_split, stratified_folds, stratified_split
 from ridelens.plans.quality import TRAINING_SET_COLUMNS, require_ok
+from ridelens.session import materialize
 from ridelens.sources.tables import as_tables
 
 SURGE_FEATURES = TRAINING_SET_COLUMNS["surge_training_set"][:-1]
@@ -48,7 +49,8 @@ def regression_summary(pred: DataFrame, baseline: DataFrame | None = None) -> Da
 def _fit_gbt(train: DataFrame, features: list[str], label: str, **params) -> PipelineModel:
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, seed=42, **params)
-    return Pipeline(stages=[assembler, gbt]).fit(train)
+    # Tree induction passes over its input many times: start each pass from stored rows.
+    return Pipeline(stages=[assembler, gbt]).fit(materialize(train))
 
 
 def surge_model_train(spark, source, as_of=T.AS_OF) -> DataFrame:
@@ -135,7 +137,7 @@ def churn_classifier_train(spark, source, as_of=T.AS_OF, folds: int = 5) -> Data
     train = sp.where(F.col("split") == "train")
     test = sp.where(F.col("split") == "test")
     train = oversample_minority(train, "driver_id", CHURN_FEATURES, "is_churned")
-    train = _balanced_weights(train, "is_churned")
+    train = materialize(_balanced_weights(train, "is_churned"))
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features", handleInvalid="keep")
     rf = RandomForestClassifier(featuresCol="features", labelCol="is_churned", weightCol="weight",
                                 numTrees=500, maxDepth=12, minInstancesPerNode=5, seed=42)
@@ -147,7 +149,7 @@ def churn_classifier_train(spark, source, as_of=T.AS_OF, folds: int = 5) -> Data
 
     pred = proba(model, test).select("driver_id", "probability", F.col("is_churned").alias("actual"))
     cv_parts = []
-    folded = stratified_folds(train.where(F.col("driver_id").isNotNull()), "driver_id", "is_churned", folds)
+    folded = materialize(stratified_folds(train.where(F.col("driver_id").isNotNull()), "driver_id", "is_churned", folds))
     for f in range(folds):
         fit = Pipeline(stages=[assembler, rf]).fit(folded.where(F.col("fold") != f))
         cv_parts.append(_auc_accuracy(proba(fit, folded.where(F.col("fold") == f))
@@ -200,7 +202,7 @@ def sequence_demand_forecaster(spark, source, as_of=T.AS_OF, test_share: float =
     sp = flat.join(cut, "hour_bucket", "left").na.fill(False, ["is_test"])
     train, test = sp.where(~F.col("is_test")), sp.where(F.col("is_test"))
     gbt = GBTRegressor(featuresCol="features", labelCol="y", maxDepth=5, stepSize=0.1, maxIter=60, seed=42)
-    model = gbt.fit(train)
+    model = gbt.fit(materialize(train))
     model.write().overwrite().save(registry.model_path(spark, "demand_sequence"))
     pred = model.transform(test).select(
         "zone_lat", "zone_lon", "position",

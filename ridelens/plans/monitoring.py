@@ -156,3 +156,33 @@ def classification_metrics(spark, source, threshold: float = 0.5, models=CLASSIF
     return (out.join(_auc(k, ["model", "variant"]), ["model", "variant"], "left")
             .select("model", "variant", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1",
                     "auc", "positive_rate"))
+
+
+# Reference SQL (DuckDB dialect) over the de-duplicated prediction log.
+
+_DEDUPED_LOG_SQL = """
+SELECT * FROM prediction_log
+QUALIFY row_number() OVER (PARTITION BY model, variant, seq ORDER BY logged_at) = 1
+"""
+
+LATENCY_REPORT_SQL = f"""
+SELECT model, count(*) AS n_calls, round_even(avg(latency_ms), 2) AS mean_ms,
+       round_even(quantile_cont(latency_ms, 0.5), 2) AS p50_ms,
+       round_even(quantile_cont(latency_ms, 0.95), 2) AS p95_ms,
+       round_even(quantile_cont(latency_ms, 0.99), 2) AS p99_ms,
+       round_even(max(latency_ms), 2) AS max_ms
+FROM ({_DEDUPED_LOG_SQL}) GROUP BY model
+"""
+
+REGRESSION_METRICS_SQL = f"""
+SELECT model, variant, version, count(*) AS n,
+       avg(abs(prediction - actual)) AS mae,
+       sqrt(avg((prediction - actual) * (prediction - actual))) AS rmse,
+       CASE WHEN var_pop(actual) * count(*) <> 0
+            THEN 1 - sum((actual - prediction) * (actual - prediction)) / (var_pop(actual) * count(*)) END AS r2,
+       100 * avg(CASE WHEN actual <> 0 THEN abs(actual - prediction) / abs(actual) END) AS mape,
+       count(*) FILTER (WHERE actual <> 0 AND abs(prediction - actual) <= 0.1 * abs(actual)) / count(*) AS within_10pct
+FROM ({_DEDUPED_LOG_SQL})
+WHERE model IN ('demand_forecast', 'surge_predictor', 'eta_estimator') AND actual IS NOT NULL
+GROUP BY model, variant, version
+"""

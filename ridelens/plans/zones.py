@@ -81,3 +81,14 @@ def approx_price_ratio_quantiles(spark, source, accuracy: int = 10_000) -> DataF
     agg = r.groupBy(T.utc_date("completed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB dialect, reference time 2025-09-01 00:00 UTC).
+
+ZONE_HOUR_HEATMAP_SQL = """
+SELECT w.ville AS zone, CAST(hour(timezone('Africa/Tunis', r.created_at)) AS INTEGER) AS hour,
+       count(*) AS ride_count
+FROM rides r JOIN drivers d ON d.user_id = r.driver_id JOIN work_areas w ON w.id = d.work_area_id
+WHERE r.status = 'COMPLETED' AND r.created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY
+GROUP BY 1, 2
+"""
