@@ -410,3 +410,13 @@ FROM rides
 WHERE status = 'COMPLETED' AND created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY
 GROUP BY 1, 2, 3
 """
+
+KPI_CARDS_SQL = f"""
+WITH o AS ({OVERVIEW_KPIS_GROWTH_SQL})
+SELECT 'Revenue (7d)' AS label, CAST(total_revenue_7d AS DOUBLE) AS value, 'USD' AS unit,
+       revenue_growth_pct AS change_pct, CASE WHEN revenue_growth_pct >= 0 THEN 'up' ELSE 'down' END AS trend FROM o
+UNION ALL SELECT 'Total Rides (7d)', CAST(total_rides_7d AS DOUBLE), 'rides', rides_growth_pct,
+       CASE WHEN rides_growth_pct >= 0 THEN 'up' ELSE 'down' END FROM o
+UNION ALL SELECT 'Active Drivers', CAST(active_drivers AS DOUBLE), 'drivers', 0.0, 'flat' FROM o
+UNION ALL SELECT 'Avg Rating', CAST(avg_rating AS DOUBLE), '/ 5.0', 0.0, 'flat' FROM o
+"""
