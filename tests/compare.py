@@ -46,8 +46,11 @@ def _sort_key(row):
     return tuple((x is None, round(x, 6) if isinstance(x, float) else x) for x in row)
 
 
-def assert_same_rows(spark_df, folder: str, sql: str, rel: float = 1e-6) -> None:
+def assert_same_rows(spark_df, folder: str, sql: str, rel: float = 1e-6, extra_columns: bool = False) -> None:
+    """Compare as multisets; ``extra_columns`` allows data-dependent columns beyond the SQL's."""
     cols, expected = duck_rows(folder, sql)
+    if extra_columns:
+        spark_df = spark_df.select(*cols)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
     got = sorted((tuple(_norm(x) for x in r) for r in spark_df.collect()), key=_sort_key)
     want = sorted((tuple(_norm(x) for x in r) for r in expected), key=_sort_key)
