@@ -80,3 +80,21 @@ def test_stratified_split_takes_the_quota_of_each_label(spark):
     rows = stratified_split(df, "ride_id", "label").collect()
     tests = [r.label for r in rows if r.split == "test"]
     assert tests.count(1) == 8 and tests.count(0) == 32
+
+
+def test_balanced_rolling_mean_matches_the_window_version(spark):
+    from ridelens.operators.windows import rolling_mean_rows, rolling_mean_rows_balanced
+    rnd = random.Random(11)
+    rows = [(f"r{i:04d}", rnd.choice(["hot"] * 8 + ["a", "b"]), T0 + timedelta(seconds=rnd.randrange(0, 5000)),
+             None if rnd.random() < 0.2 else round(rnd.uniform(1, 3.5), 2)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id string, cell string, ts timestamp, v double")
+    want = {r.id: (r.m4, r.m12) for r in df.select(
+        "id", rolling_mean_rows("v", ["cell"], ["ts", "id"], 4).alias("m4"),
+        rolling_mean_rows("v", ["cell"], ["ts", "id"], 12).alias("m12")).collect()}
+    got = rolling_mean_rows_balanced(df, "v", ["cell"], ["ts", "id"], {"m4": 4, "m12": 12}, num_partitions=5)
+    got = {r.id: (r.m4, r.m12) for r in got.collect()}
+    assert set(got) == set(want)
+    for k, (a4, a12) in want.items():
+        b4, b12 = got[k]
+        for a, b in ((a4, b4), (a12, b12)):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12), (k, a, b)
