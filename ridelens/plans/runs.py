@@ -212,3 +212,12 @@ def retrain_evaluation_gate(spark, source, as_of=T.AS_OF) -> DataFrame:
     decision = Window.partitionBy("model", "run_id")
     return checks.select("model", "run_id", "metric", "op", "threshold", "value", "passed",
                          F.min(F.col("passed").cast("int")).over(decision).cast("boolean").alias("deploy"))
+
+
+def best_run_by_metric(spark, source, metric: str = "mae", mode: str = "min") -> DataFrame:
+    """Per model, the run with the lowest (``mode='min'``) or highest positive value of ``metric``."""
+    runs = runs_table(spark, source).where((F.col("metric") == metric) & (F.col("value") > 0))
+    order = F.asc("value") if mode == "min" else F.desc("value")
+    best = Window.partitionBy("model").orderBy(order, F.desc("start_time"), "run_id")
+    return (runs.withColumn("__n", F.row_number().over(best)).where(F.col("__n") == 1)
+            .select("model", "run_id", "run_name", "start_time", "metric", "value"))
