@@ -186,3 +186,51 @@ FROM ({_DEDUPED_LOG_SQL})
 WHERE model IN ('demand_forecast', 'surge_predictor', 'eta_estimator') AND actual IS NOT NULL
 GROUP BY model, variant, version
 """
+
+VARIANT_METRICS_SQL = f"""
+SELECT model, variant,
+       arg_max(version, logged_at::VARCHAR || lpad(CAST(seq AS VARCHAR), 20, '0')) AS version,
+       count(actual) AS n,
+       avg(abs(prediction - actual)) AS mae,
+       100 * avg(abs((actual - prediction) / (actual + 1e-8))) AS mape,
+       CASE WHEN count(actual) >= 2 THEN
+         1 - sum((actual - prediction) * (actual - prediction)) / (var_pop(actual) * count(actual) + 1e-8) END AS r2,
+       avg(latency_ms) AS mean_latency_ms,
+       quantile_cont(latency_ms, 0.99) AS p99_latency_ms
+FROM ({_DEDUPED_LOG_SQL}) GROUP BY model, variant
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH k AS (
+  SELECT * FROM ({_DEDUPED_LOG_SQL})
+  WHERE model IN ('churn_classifier', 'fraud_detector') AND actual IS NOT NULL
+), c AS (
+  SELECT model, variant,
+         count(*) FILTER (WHERE prediction >= 0.5 AND actual = 1) AS tp,
+         count(*) FILTER (WHERE prediction >= 0.5 AND actual <> 1) AS fp,
+         count(*) FILTER (WHERE prediction < 0.5 AND actual <> 1) AS tn,
+         count(*) FILTER (WHERE prediction < 0.5 AND actual = 1) AS fn,
+         avg(actual) AS positive_rate
+  FROM k GROUP BY model, variant
+), r AS (
+  SELECT model, variant, actual,
+         rank() OVER (PARTITION BY model, variant ORDER BY prediction)
+           + (count(*) OVER (PARTITION BY model, variant, prediction) - 1) / 2.0 AS avg_rank
+  FROM k
+), a AS (
+  SELECT model, variant, count(*) FILTER (WHERE actual = 1) AS np, count(*) FILTER (WHERE actual <> 1) AS nn,
+         sum(avg_rank) FILTER (WHERE actual = 1) AS rp
+  FROM r GROUP BY model, variant
+), m AS (
+  SELECT c.*,
+         CASE WHEN tp + fp + tn + fn > 0 THEN (tp + tn) / (tp + fp + tn + fn) ELSE 0.0 END AS accuracy,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+         CASE WHEN np > 0 AND nn > 0 THEN (rp - np * (np + 1) / 2.0) / (np * nn) END AS auc
+  FROM c JOIN a USING (model, variant)
+)
+SELECT model, variant, tp, fp, tn, fn, accuracy, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1,
+       auc, positive_rate
+FROM m
+"""
