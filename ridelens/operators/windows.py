@@ -93,3 +93,24 @@ def rolling_mean_rows_balanced(df: DataFrame, value: str, partition: list[str],
         cum = cum.withColumn(out, F.when(cnt > 0, total.cast("double") / cnt)).drop("__pv", "__pc")
     return cum.drop("__v", "__c", "__one", "__pid", "__lv", "__lc", "__ln", "__ov", "__oc", "__on", "__pos",
                     "__cv", "__cc")
+
+
+# Largest group a single task sorts for a row window; bigger groups take the
+# balanced path. A few million rows of a few columns fit one task's memory.
+MAX_WINDOW_GROUP_ROWS = 4_000_000
+
+
+def rolling_mean_rows_checked(df: DataFrame, value: str, partition: list[str], order: list[str],
+                              windows: dict[str, int], max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+    """Rolling row means with a plain window when every group fits one task, else balanced.
+
+    The check is one aggregate (group sizes reduced map-side to their maximum);
+    both paths give the same rows.
+    """
+    largest = df.groupBy(*partition).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        out = df
+        for name, rows in windows.items():
+            out = out.withColumn(name, rolling_mean_rows(value, partition, order, rows))
+        return out
+    return rolling_mean_rows_balanced(df, value, partition, order, windows)

@@ -98,3 +98,17 @@ def test_balanced_rolling_mean_matches_the_window_version(spark):
         b4, b12 = got[k]
         for a, b in ((a4, b4), (a12, b12)):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12), (k, a, b)
+
+
+def test_checked_rolling_mean_gives_the_same_rows_on_both_paths(spark):
+    from ridelens.operators.windows import rolling_mean_rows_checked
+    rows = [(f"r{i:03d}", "hot" if i % 4 else "cold", T0 + timedelta(minutes=i), float(i % 7)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id string, cell string, ts timestamp, v double")
+    spec = {"m4": 4, "m12": 12}
+    plain = {r.id: (r.m4, r.m12) for r in rolling_mean_rows_checked(df, "v", ["cell"], ["ts", "id"], spec).collect()}
+    split = {r.id: (r.m4, r.m12) for r in rolling_mean_rows_checked(
+        df, "v", ["cell"], ["ts", "id"], spec, max_group_rows=10).collect()}
+    assert plain.keys() == split.keys()
+    for k in plain:
+        for a, b in zip(plain[k], split[k]):
+            assert math.isclose(a, b, rel_tol=1e-12)
