@@ -139,3 +139,25 @@ SELECT driver_id AS affected_entity, 'RATING_DRIFT' AS alert_type,
        least(1.0, drift / 2.0) AS score, recent_avg, recent_count, historical_avg, drift
 FROM j WHERE recent_count >= 5 AND drift > 0.5
 """
+
+PAYMENT_SPIKE_ALERTS_SQL = """
+WITH per AS (
+  SELECT r.passenger_id, count(*) AS rides_last_hour, sum(CAST(r.price_final AS DOUBLE)) AS total_spend
+  FROM rides r JOIN passengers p ON p.user_id = r.passenger_id
+  WHERE r.created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 1 HOUR
+    AND r.created_at < TIMESTAMPTZ '2025-09-01 00:00:00+00' AND r.price_final IS NOT NULL
+  GROUP BY r.passenger_id
+), cand AS (SELECT * FROM per WHERE rides_last_hour >= 3 OR total_spend > 500),
+z AS (
+  SELECT *, (rides_last_hour - avg(rides_last_hour) OVER ()) / (stddev_samp(rides_last_hour) OVER () + 1e-8) AS z_rides,
+            (total_spend - avg(total_spend) OVER ()) / (stddev_samp(total_spend) OVER () + 1e-8) AS z_spend
+  FROM cand
+), f AS (
+  SELECT *, least(1.0, greatest(abs(z_rides), z_spend) / 10.0) AS score FROM z
+  WHERE abs(z_rides) > 3.5 OR z_spend > 3.5
+)
+SELECT passenger_id AS affected_entity, 'PAYMENT_SPIKE' AS alert_type,
+       CASE WHEN score > 0.7 THEN 'HIGH' ELSE 'MEDIUM' END AS severity, score,
+       rides_last_hour, total_spend, z_rides, z_spend
+FROM f
+"""
