@@ -92,3 +92,40 @@ FROM rides r JOIN drivers d ON d.user_id = r.driver_id JOIN work_areas w ON w.id
 WHERE r.status = 'COMPLETED' AND r.created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY
 GROUP BY 1, 2
 """
+
+ZONE_GROWTH_COVERAGE_SQL = """
+WITH j AS (
+  SELECT r.*, w.id AS zone_id, w.ville AS zone
+  FROM rides r JOIN drivers d ON d.user_id = r.driver_id JOIN work_areas w ON w.id = d.work_area_id
+  WHERE r.created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY AND r.trip_started_at IS NOT NULL
+), s AS (
+  SELECT zone_id, zone, count(*) AS total_rides_30d,
+         count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY) AS rides_7d,
+         count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 14 DAY
+                          AND created_at < TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY) AS rides_prev_7d,
+         CAST(round(sum(coalesce(price_final, 0)), 2) AS DOUBLE) AS revenue_total,
+         count(DISTINCT driver_id) AS unique_drivers, count(DISTINCT passenger_id) AS unique_passengers
+  FROM j GROUP BY zone_id, zone
+), c AS (
+  SELECT w.ville AS zone, count(*) FILTER (WHERE d.availability_status = 'online') AS drivers_online,
+         count(*) FILTER (WHERE d.availability_status = 'on_trip') AS drivers_on_trip
+  FROM drivers d JOIN work_areas w ON w.id = d.work_area_id
+  WHERE d.deleted_at IS NULL AND d.availability_status <> 'setup_required'
+  GROUP BY w.ville
+), z AS (
+  SELECT s.*, coalesce(c.drivers_online, 0) AS drivers_online, coalesce(c.drivers_on_trip, 0) AS drivers_on_trip,
+         CASE WHEN rides_prev_7d = 0 THEN 0.0
+              ELSE round_even(100.0 * (rides_7d - rides_prev_7d) / rides_prev_7d, 1) END AS growth_pct
+  FROM s LEFT JOIN c ON c.zone = s.zone
+), zz AS (
+  SELECT *, CASE WHEN drivers_online + drivers_on_trip = 0 THEN 0.0
+                 ELSE round(rides_7d / (drivers_online + drivers_on_trip), 2) END AS demand_coverage_ratio
+  FROM z
+)
+SELECT zone_id, zone, total_rides_30d, rides_7d, rides_prev_7d, growth_pct,
+       CASE WHEN growth_pct > 15 THEN 'growing' WHEN growth_pct < -15 THEN 'declining' ELSE 'stable' END AS trend,
+       revenue_total, unique_drivers, unique_passengers, drivers_online, drivers_on_trip, demand_coverage_ratio,
+       CASE WHEN drivers_online + drivers_on_trip = 0 THEN 'no_supply' WHEN demand_coverage_ratio > 2 THEN 'under_served'
+            WHEN demand_coverage_ratio < 0.3 THEN 'over_served' ELSE 'balanced' END AS coverage_status
+FROM zz
+"""
