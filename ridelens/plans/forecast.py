@@ -102,3 +102,71 @@ def revenue_forecast_days(spark, source, as_of=T.AS_OF, days: int = 7, lookback_
                       F.round("baseline", 2).alias("baseline_revenue"),
                       F.round("dow_average", 2).alias("dow_average"),
                       uplift.alias("uplift_pct"), F.round("slope", 4).alias("trend_slope"))
+
+
+# Reference SQL (DuckDB dialect, reference time 2025-09-01 00:00 UTC, zone Africa/Tunis).
+
+DEMAND_FORECAST_HOURS_SQL = """
+WITH prof AS (
+  SELECT hour(timezone('Africa/Tunis', completed_at)) AS h, dayofweek(timezone('Africa/Tunis', completed_at)) AS d0,
+         count(*) AS cnt
+  FROM rides
+  WHERE status = 'COMPLETED'
+    AND completed_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 90 DAY
+    AND completed_at < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+  GROUP BY 1, 2
+), m AS (
+  SELECT h, avg(cnt) AS hourly_mean, avg(cnt) FILTER (WHERE d0 NOT IN (0, 6)) AS weekday_mean,
+         avg(cnt) FILTER (WHERE d0 IN (0, 6)) AS weekend_mean
+  FROM prof GROUP BY h
+), s AS (
+  SELECT TIMESTAMPTZ '2025-09-01 00:00:00+00' + k * INTERVAL 1 HOUR AS ts FROM range(24) t(k)
+), sp AS (
+  SELECT ts, CAST(hour(timezone('Africa/Tunis', ts)) AS INTEGER) AS hour,
+         CAST(isodow(timezone('Africa/Tunis', ts)) - 1 AS INTEGER) AS dow
+  FROM s
+), b AS (
+  SELECT sp.*, sp.dow >= 5 AS is_weekend,
+         CASE WHEN sp.dow >= 5 THEN coalesce(m.weekend_mean, 0.8 * coalesce(m.hourly_mean, 5.0))
+              ELSE coalesce(m.weekday_mean, coalesce(m.hourly_mean, 5.0)) END AS base
+  FROM sp LEFT JOIN m ON m.h = sp.hour
+), d AS (SELECT *, CAST(greatest(round_even(base, 0), 0) AS BIGINT) AS demand FROM b)
+SELECT ts, hour, dow, is_weekend, base, demand,
+       CAST(greatest(demand - greatest(floor(demand * 0.10), 1), 0) AS BIGINT) AS lower,
+       CAST(demand + greatest(floor(demand * 0.10), 1) AS BIGINT) AS upper,
+       CASE WHEN hour BETWEEN 7 AND 9 OR hour BETWEEN 17 AND 20 THEN 'peak' WHEN hour < 5 THEN 'night'
+            WHEN hour < 7 THEN 'early_morning' ELSE 'off_peak' END AS period
+FROM d
+"""
+
+REVENUE_FORECAST_DAYS_SQL = """
+WITH daily AS (
+  SELECT CAST(timezone('Africa/Tunis', completed_at) AS DATE) AS d, CAST(sum(price_final) AS DOUBLE) AS rev
+  FROM rides
+  WHERE status = 'COMPLETED' AND price_final >= 0
+    AND completed_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 90 DAY
+    AND completed_at < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+  GROUP BY 1
+), x AS (SELECT d, rev, row_number() OVER (ORDER BY d) - 1 AS x, dayofweek(d) AS w FROM daily),
+st AS (
+  SELECT avg(rev) AS baseline,
+         CASE WHEN count(*) > 7 THEN coalesce(regr_slope(rev, x), 0.0) ELSE 0.0 END AS slope
+  FROM x
+), dw AS (SELECT w, avg(rev) AS dow_avg FROM x GROUP BY w),
+sp AS (
+  SELECT CAST(timezone('Africa/Tunis', TIMESTAMPTZ '2025-09-01 00:00:00+00' + k * INTERVAL 1 DAY) AS DATE)
+           AS forecast_date
+  FROM range(7) t(k)
+), j AS (
+  SELECT sp.forecast_date, dayofweek(sp.forecast_date) AS w, coalesce(dw.dow_avg, st.baseline) AS dow_average,
+         st.baseline, st.slope,
+         greatest(round(coalesce(dw.dow_avg, st.baseline) + 0.1 * st.slope, 2), 0.0) AS predicted_revenue
+  FROM sp LEFT JOIN dw ON dw.w = dayofweek(sp.forecast_date) CROSS JOIN st
+)
+SELECT forecast_date, dayname(forecast_date) AS day_name, w IN (0, 6) AS is_weekend, predicted_revenue,
+       round(baseline, 2) AS baseline_revenue, round(dow_average, 2) AS dow_average,
+       CASE WHEN coalesce(baseline, 0) = 0 THEN 0.0
+            ELSE round(100.0 * (predicted_revenue - baseline) / baseline, 2) END AS uplift_pct,
+       round(slope, 4) AS trend_slope
+FROM j
+"""
