@@ -170,3 +170,21 @@ SELECT forecast_date, dayname(forecast_date) AS day_name, w IN (0, 6) AS is_week
        round(slope, 4) AS trend_slope
 FROM j
 """
+
+DEMAND_FORECAST_SUMMARY_SQL = f"""
+WITH f AS ({DEMAND_FORECAST_HOURS_SQL}),
+prof AS (
+  SELECT count(*) AS training_samples FROM (
+    SELECT hour(timezone('Africa/Tunis', completed_at)) AS h, dayofweek(timezone('Africa/Tunis', completed_at)) AS d
+    FROM rides
+    WHERE status = 'COMPLETED'
+      AND completed_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 90 DAY
+      AND completed_at < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+    GROUP BY 1, 2)
+), best AS (SELECT hour, ts FROM f ORDER BY demand DESC, ts LIMIT 1)
+SELECT max(demand) AS max_demand, min(demand) AS min_demand, round_even(avg(demand), 1) AS avg_demand,
+       count(*) FILTER (WHERE period = 'peak') AS peak_hours_count,
+       (SELECT hour FROM best) AS busiest_hour, (SELECT ts FROM best) AS busiest_ts,
+       (SELECT training_samples FROM prof) AS training_samples
+FROM f
+"""
