@@ -130,3 +130,15 @@ def training_input_validation(spark, source, as_of=None) -> DataFrame:
     sets = training_sets(spark, t, as_of or AS_OF)
     parts = [validate_training_input(df, TRAINING_SET_COLUMNS[name], name) for name, df in sets.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name,
+       (SELECT count(*) FROM {name}) AS row_count,
+       CAST((SELECT len(list_value(*COLUMNS(*))) FROM (SELECT count(*) - count(COLUMNS(*)) FROM {name})) AS INTEGER)
+         AS column_count,
+       (SELECT list_sum(list_value(*COLUMNS(*))) FROM (SELECT count(*) - count(COLUMNS(*)) FROM {name})) AS null_cells,
+       (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS duplicate_rows"""
+    for name in SOURCE_TABLES)
