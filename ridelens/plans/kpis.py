@@ -420,3 +420,22 @@ UNION ALL SELECT 'Total Rides (7d)', CAST(total_rides_7d AS DOUBLE), 'rides', ri
 UNION ALL SELECT 'Active Drivers', CAST(active_drivers AS DOUBLE), 'drivers', 0.0, 'flat' FROM o
 UNION ALL SELECT 'Avg Rating', CAST(avg_rating AS DOUBLE), '/ 5.0', 0.0, 'flat' FROM o
 """
+
+RIDES_PER_VEHICLE_TYPE_SQL = """
+WITH served AS (
+  SELECT r.vehicle_id, c.name AS class_name, count(*) AS n
+  FROM rides r JOIN classes c ON c.id = r.class_id WHERE r.vehicle_id IS NOT NULL
+  GROUP BY 1, 2
+), vtype AS (
+  SELECT vehicle_id, class_name AS vehicle_type FROM served
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY n DESC, class_name) = 1
+), recent AS (
+  SELECT vehicle_id, count(*) AS rides FROM rides
+  WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY AND vehicle_id IS NOT NULL
+  GROUP BY 1
+), per AS (
+  SELECT v.vehicle_type, count(*) AS vehicles, CAST(coalesce(sum(r.rides), 0) AS BIGINT) AS rides
+  FROM vtype v LEFT JOIN recent r ON r.vehicle_id = v.vehicle_id GROUP BY 1
+)
+SELECT vehicle_type, vehicles, rides FROM per ORDER BY rides DESC, vehicle_type LIMIT 10
+"""

@@ -122,3 +122,17 @@ def test_approximate_price_ratio_quantiles_are_near_the_exact_rank(spark, mid_di
             exact_rank = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(ratios) if math.isclose(x, v, rel_tol=1e-12)]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= 0.01 * n + 1
+
+
+def test_dashboard_blocks_equal_their_own_queries(spark, mid_dir):
+    from ridelens.plans import kpis
+    dash = kpis.kpi_dashboard(spark, mid_dir).collect()[0]
+    glob = kpis.kpi_global_row(spark, mid_dir).collect()[0]
+    for name in ("total_rides", "completed", "cancelled", "revenue_total", "avg_fare"):
+        assert dash.volumes[name] == glob[name]
+    for name in ("total_drivers", "online_now", "avg_driver_rating"):
+        assert dash.drivers[name] == glob[name]
+    zones_rows = kpis.top_zones_30d(spark, mid_dir).collect()
+    assert [z.zone_id for z in dash.top_zones] == [z.zone_id for z in sorted(zones_rows, key=lambda z: z.zone_rank)]
+    trend = kpis.daily_trend_7d(spark, mid_dir).count()
+    assert len(dash.trend_7_days) == trend
