@@ -42,6 +42,14 @@ def _norm(v):
     return v
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
 def _sort_key(row):
     return tuple((x is None, round(x, 6) if isinstance(x, float) else x) for x in row)
 
@@ -57,7 +65,4 @@ def assert_same_rows(spark_df, folder: str, sql: str, rel: float = 1e-6, extra_c
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         for c, a, b in zip(cols, g, w):
-            if isinstance(a, float) and isinstance(b, (float, int)):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=rel), (c, g, w)
-            else:
-                assert a == b, (c, g, w)
+            assert _close(a, b, rel), (c, g, w)
