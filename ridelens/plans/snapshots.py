@@ -78,3 +78,29 @@ def feature_snapshot_latest(spark, source, as_of=T.AS_OF, read_at=None, table: s
     chosen = valid.join(newest, "computed_at")
     return chosen.select("computed_at", F.explode(F.from_json("payload", RECORDS_SCHEMA)).alias("r")).select(
         F.col("r.hour_bucket").alias("hour_bucket"), F.col("r.ride_count").alias("ride_count"), "computed_at")
+
+
+# Reference SQL (DuckDB dialect, reference time 2025-09-01 00:00 UTC); the JSON
+# payload is left out (its format is free).
+
+HOURLY_FEATURE_SNAPSHOT_SQL = """
+WITH c AS (
+  SELECT date_trunc('hour', created_at) AS hb, count(*) AS n FROM rides
+  WHERE lower(status) = 'completed'
+    AND created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 8 DAY
+    AND created_at < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+  GROUP BY 1
+), runs AS (SELECT TIMESTAMPTZ '2025-09-01 00:00:00+00' - k * INTERVAL 1 HOUR AS h FROM range(25) t(k)),
+w AS (SELECT runs.h, c.hb, c.n FROM runs JOIN c ON c.hb < runs.h AND c.hb >= runs.h - INTERVAL 7 DAY),
+recs AS (SELECT h, count(*) AS n_rows FROM w GROUP BY h),
+l AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY h ORDER BY hb DESC) <= 24),
+r AS (SELECT h, min(n) AS lo, max(n) AS hi, count(*) AS nb FROM l GROUP BY h),
+b AS (
+  SELECT l.h, CASE WHEN hi = lo THEN 0 ELSE least(floor((n - lo) / ((hi - lo) / 10.0)), 9) END AS bin,
+         count(*) / any_value(nb) AS o
+  FROM l JOIN r ON r.h = l.h GROUP BY 1, 2
+), p AS (SELECT h, sum((o - 0.1) * ln(o / (0.1 + 1e-8))) AS psi FROM b GROUP BY h)
+SELECT runs.h AS computed_at, runs.h + INTERVAL 2 HOUR AS expires_at, coalesce(recs.n_rows, 0) AS n_rows,
+       coalesce(p.psi, 0.0) AS psi, coalesce(p.psi, 0.0) > 0.2 AS triggered
+FROM runs LEFT JOIN recs ON recs.h = runs.h LEFT JOIN p ON p.h = runs.h
+"""
