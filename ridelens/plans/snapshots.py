@@ -104,3 +104,13 @@ SELECT runs.h AS computed_at, runs.h + INTERVAL 2 HOUR AS expires_at, coalesce(r
        coalesce(p.psi, 0.0) AS psi, coalesce(p.psi, 0.0) > 0.2 AS triggered
 FROM runs LEFT JOIN recs ON recs.h = runs.h LEFT JOIN p ON p.h = runs.h
 """
+
+FEATURE_SNAPSHOT_LATEST_SQL = """
+SELECT date_trunc('hour', created_at) AS hour_bucket, count(*) AS ride_count,
+       TIMESTAMPTZ '2025-09-01 00:00:00+00' AS computed_at
+FROM rides
+WHERE lower(status) = 'completed'
+  AND created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 7 DAY
+  AND created_at < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+GROUP BY 1
+"""
