@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
-from ridelens.plans.anomaly import ride_anomaly_rules
+from ridelens.plans.anomaly import RIDE_ANOMALY_RULES_SQL, ride_anomaly_rules
 from ridelens.session import fresh_workspace
 from ridelens.streaming.sinks import path_exists
 
@@ -52,3 +52,21 @@ def anomaly_action_upsert(spark, source, as_of=T.AS_OF, table: str | None = None
     for run_at in (end - timedelta(hours=first_run_offset_hours), end):
         record_actions(spark, source, table, run_at)
     return read_actions(spark, table).select("anomaly_id", "action_type", "executed_at")
+
+
+# Reference SQL (DuckDB dialect): the two detection runs at 2025-08-31 12:00 and
+# 2025-09-01 00:00 UTC, the second inserting only actions the first did not.
+
+def _actions_of_run(run_at: str) -> str:
+    rules = RIDE_ANOMALY_RULES_SQL.replace("TIMESTAMPTZ '2025-09-01 00:00:00+00'", f"TIMESTAMPTZ '{run_at}'")
+    return (f"SELECT DISTINCT ride_id || ':' || type AS anomaly_id, action AS action_type, "
+            f"TIMESTAMPTZ '{run_at}' AS executed_at FROM ({rules})")
+
+
+ANOMALY_ACTION_UPSERT_SQL = f"""
+WITH a1 AS ({_actions_of_run('2025-08-31 12:00:00+00')}),
+a2 AS ({_actions_of_run('2025-09-01 00:00:00+00')})
+SELECT * FROM a1
+UNION ALL
+SELECT a2.* FROM a2 ANTI JOIN a1 USING (anomaly_id, action_type)
+"""
