@@ -142,3 +142,28 @@ DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
        (SELECT list_sum(list_value(*COLUMNS(*))) FROM (SELECT count(*) - count(COLUMNS(*)) FROM {name})) AS null_cells,
        (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS duplicate_rows"""
     for name in SOURCE_TABLES)
+
+
+def _validation_sql() -> str:
+    from ridelens.plans.churn import CHURN_TRAINING_SET_SQL
+    from ridelens.plans.demand import DEMAND_TRAINING_SET_SQL
+    from ridelens.plans.dispatch import DISPATCH_TRAINING_SET_SQL
+    from ridelens.plans.eta import ETA_TRAINING_SET_SQL
+    from ridelens.plans.fraud import FRAUD_TRAINING_SET_WEAK_LABELS_SQL
+    from ridelens.plans.surge import SURGE_TRAINING_SET_SQL
+    sets = {"demand_training_set": DEMAND_TRAINING_SET_SQL, "surge_training_set": SURGE_TRAINING_SET_SQL,
+            "churn_training_set": CHURN_TRAINING_SET_SQL, "eta_training_set": ETA_TRAINING_SET_SQL,
+            "fraud_training_set_weak_labels": FRAUD_TRAINING_SET_WEAK_LABELS_SQL,
+            "dispatch_training_set": DISPATCH_TRAINING_SET_SQL}
+    parts = []
+    for name, sql in sets.items():
+        bad = " OR ".join(f"{c} IS NULL OR isnan(CAST({c} AS DOUBLE))" for c in TRAINING_SET_COLUMNS[name])
+        parts.append(f"""SELECT '{name}' AS training_set, count(*) AS rows_in,
+       count(*) FILTER (WHERE {bad}) AS rows_dropped,
+       count(*) - count(*) FILTER (WHERE {bad}) AS rows_out,
+       CASE WHEN count(*) - count(*) FILTER (WHERE {bad}) > 0 THEN 'ok' ELSE 'empty' END AS status
+FROM ({sql})""")
+    return "\nUNION ALL\n".join(parts)
+
+
+TRAINING_INPUT_VALIDATION_SQL = _validation_sql()
