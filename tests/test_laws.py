@@ -136,3 +136,12 @@ def test_dashboard_blocks_equal_their_own_queries(spark, mid_dir):
     assert [z.zone_id for z in dash.top_zones] == [z.zone_id for z in sorted(zones_rows, key=lambda z: z.zone_rank)]
     trend = kpis.daily_trend_7d(spark, mid_dir).count()
     assert len(dash.trend_7_days) == trend
+
+
+def test_model_family_psi_is_zero_for_identical_windows_and_never_negative(spark, mid_dir):
+    from ridelens.plans import drift
+    same = drift.model_family_psi(spark, mid_dir, ref_days=0).collect()
+    assert {r.model for r in same} >= {"demand", "surge", "churn", "eta", "route"}
+    assert all(abs(r.psi) < 1e-9 for r in same)
+    shifted = drift.model_family_psi(spark, mid_dir).collect()
+    assert all(r.psi >= -1e-12 for r in shifted)
