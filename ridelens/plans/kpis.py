@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
 from ridelens.functions.rules import OPEN_RIDE_STATUSES
+from ridelens.operators.quantiles import column_quantiles
 from ridelens.sources.tables import as_tables
 
 DEFAULT_DAY = date(2025, 8, 31)
@@ -89,10 +90,11 @@ def wait_time_kpi(spark, source, as_of=T.AS_OF) -> DataFrame:
     wait = F.greatest(T.minutes_between("trip_started_at", "created_at"), F.lit(0.0))
     trip = T.minutes_between("completed_at", "trip_started_at")
     r = r.select(wait.alias("wait"), trip.alias("trip"))
+    med = column_quantiles(r, {"__median": ("wait", 0.5)})
     return r.agg(F.round(F.avg("wait"), 1).alias("avg_wait_min"),
-                 F.round(F.median("wait"), 1).alias("median_wait_min"),
                  F.round(F.avg("trip"), 1).alias("avg_trip_duration_min"),
-                 F.count(F.lit(1)).alias("rides"))
+                 F.count(F.lit(1)).alias("rides")).crossJoin(med).select(
+        "avg_wait_min", F.round("__median", 1).alias("median_wait_min"), "avg_trip_duration_min", "rides")
 
 
 def local_day_bounds(day: date, tz: str = T.LOCAL_TZ) -> tuple[datetime, datetime]:

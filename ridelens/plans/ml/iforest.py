@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
+from ridelens.operators.quantiles import column_quantiles
 from ridelens.plans.ml import registry
 from ridelens.session import materialize
 
@@ -137,7 +138,7 @@ def fraud_isolation_forest(spark, source, as_of=T.AS_OF, n_trees: int = 300, sam
     scored = scores.join(std.select("ride_id", "is_fraud"), "ride_id")
     # the quantile level must be a literal, so the contamination (one number) is read first
     c_val = scored.agg(F.greatest(F.avg("is_fraud"), F.lit(0.005)).alias("c")).first()["c"]
-    t_row = scored.agg(F.percentile("anomaly_score", 1.0 - c_val).alias("threshold"))
+    t_row = column_quantiles(scored, {"threshold": ("anomaly_score", 1.0 - c_val)})
     out = scored.crossJoin(F.broadcast(t_row)).select(
         "ride_id", "anomaly_score", (F.col("anomaly_score") >= F.col("threshold")).alias("is_anomaly"), "is_fraud")
     flagged = F.col("is_anomaly")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.quantiles import grouped_quantiles
 from ridelens.operators.ranking import group_positions
 from ridelens.operators.ranks import average_ranks
 from ridelens.operators.stats import normal_upper_tail
@@ -32,14 +33,19 @@ def _variant_aggs() -> list:
         (100.0 * F.avg(F.when(has, F.abs((a - p) / (a + 1e-8))))).alias("mape"),
         F.when(n >= 2, 1.0 - sse / (sst + 1e-8)).alias("r2"),
         F.avg("latency_ms").alias("mean_latency_ms"),
-        F.percentile("latency_ms", 0.99).alias("p99_latency_ms"),
     ]
 
 
+def _with_variant_p99(log: DataFrame, agg: DataFrame) -> DataFrame:
+    p99 = grouped_quantiles(log, "latency_ms", ["model", "variant"], {"p99_latency_ms": 0.99})
+    return agg.join(p99, ["model", "variant"], "left")
+
+
 def variant_metrics(spark, source) -> DataFrame:
     """Quality and latency per model and serving variant."""
     t = as_tables(spark, source)
-    return prediction_log(t).groupBy("model", "variant").agg(*_variant_aggs())
+    log = prediction_log(t)
+    return _with_variant_p99(log, log.groupBy("model", "variant").agg(*_variant_aggs()))
 
 
 def _wilcoxon_greater(pairs: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def shadow_ab_decision(spark, source, min_samples: int = 100, alpha: float = 0.0
     counts = counts.withColumn("n_samples", F.least("n_p", "n_s")).where(F.col("n_samples") >= min_samples)
     pairs = prod.join(shad, ["model", "position"]).withColumn("d", F.col("e_p") - F.col("e_s"))
     pvals = _wilcoxon_greater(pairs)
-    vm = log.groupBy("model", "variant").agg(*_variant_aggs())
+    vm = _with_variant_p99(log, log.groupBy("model", "variant").agg(*_variant_aggs()))
     p = vm.where(F.col("variant") == "production").select("model", *[F.col(c).alias(f"p_{c}") for c in ("mae", "mape", "r2", "mean_latency_ms")])
     s = vm.where(F.col("variant") == "shadow").select("model", *[F.col(c).alias(f"s_{c}") for c in ("mae", "mape", "r2", "mean_latency_ms")])
     j = counts.join(p, "model").join(s, "model").join(pvals, "model", "left")
@@ -94,13 +100,13 @@ def shadow_ab_decision(spark, source, min_samples: int = 100, alpha: float = 0.0
 def latency_report(spark, source) -> DataFrame:
     """Serving latency per model in milliseconds, rounded half to even."""
     t = as_tables(spark, source)
-    q = F.percentile("latency_ms", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))
-    agg = prediction_log(t).groupBy("model").agg(
-        F.count(F.lit(1)).alias("n_calls"), F.avg("latency_ms").alias("mean"), q.alias("q"),
-        F.max("latency_ms").alias("max"))
-    return agg.select("model", "n_calls", F.bround("mean", 2).alias("mean_ms"),
-                      F.bround(F.col("q")[0], 2).alias("p50_ms"), F.bround(F.col("q")[1], 2).alias("p95_ms"),
-                      F.bround(F.col("q")[2], 2).alias("p99_ms"), F.bround("max", 2).alias("max_ms"))
+    log = prediction_log(t)
+    agg = log.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_calls"), F.avg("latency_ms").alias("mean"), F.max("latency_ms").alias("max"))
+    q = grouped_quantiles(log, "latency_ms", ["model"], {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    return agg.join(q, "model").select(
+        "model", "n_calls", F.bround("mean", 2).alias("mean_ms"), F.bround("p50", 2).alias("p50_ms"),
+        F.bround("p95", 2).alias("p95_ms"), F.bround("p99", 2).alias("p99_ms"), F.bround("max", 2).alias("max_ms"))
 
 
 def regression_metrics(spark, source, models=REGRESSION_MODELS) -> DataFrame:
