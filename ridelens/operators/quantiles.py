@@ -10,6 +10,11 @@ by joining a handful of target rows to the value whose count range holds it.
 The result equals SQL ``percentile_cont``: with ``n`` values sorted ascending
 and ``pos = q·(n − 1)``, ``v[floor(pos)] + (pos − floor(pos))·(v[ceil(pos)] −
 v[floor(pos)])``, written as Spark's ``percentile`` writes it.
+
+The wrappers first check the size with one count: when every group holds at
+most ``MAX_SINGLE_TASK_VALUES`` values, Spark's own ``percentile`` (one buffer
+per group) is cheaper and gives the same numbers; larger groups take the
+distributed path.
 """
 
 from __future__ import annotations
@@ -19,6 +24,9 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.ranks import prefix_sum
 
+# Values one task may buffer for an exact percentile (a hash map entry per distinct value).
+MAX_SINGLE_TASK_VALUES = 2_000_000
+
 
 def quantile_values(long: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
     """``(keys..., name, quantile)`` for ``targets`` rows ``(keys..., name, q)`` over ``long`` ``(keys..., value)``.
@@ -58,8 +66,12 @@ def quantile_values(long: DataFrame, keys: list[str], targets: DataFrame) -> Dat
     return both.select(*keys, "name", value.alias("quantile"))
 
 
-def column_quantiles(df: DataFrame, requests: dict[str, tuple[str, float]]) -> DataFrame:
+def column_quantiles(df: DataFrame, requests: dict[str, tuple[str, float]],
+                     max_single_task_values: int = MAX_SINGLE_TASK_VALUES) -> DataFrame:
     """One row with a column per request ``out_name: (column, q)`` (null when a column has no values)."""
+    if df.count() <= max_single_task_values:
+        return df.agg(*[F.percentile(F.col(c).cast("double"), float(q)).alias(name)
+                        for name, (c, q) in requests.items()])
     spark = df.sparkSession
     columns = sorted({c for c, _ in requests.values()})
     long = df.select(F.explode(F.array(*[
@@ -72,8 +84,13 @@ def column_quantiles(df: DataFrame, requests: dict[str, tuple[str, float]]) -> D
     return row
 
 
-def grouped_quantiles(df: DataFrame, value: str, keys: list[str], requests: dict[str, float]) -> DataFrame:
-    """Per key, one column per request ``out_name: q`` of ``value``."""
+def grouped_quantiles(df: DataFrame, value: str, keys: list[str], requests: dict[str, float],
+                      max_single_task_values: int = MAX_SINGLE_TASK_VALUES) -> DataFrame:
+    """Per key (keys with values only), one column per request ``out_name: q`` of ``value``."""
+    largest = df.where(F.col(value).isNotNull()).groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_single_task_values:
+        return (df.where(F.col(value).isNotNull()).groupBy(*keys)
+                .agg(*[F.percentile(F.col(value).cast("double"), float(q)).alias(n) for n, q in requests.items()]))
     spark = df.sparkSession
     long = df.select(*keys, F.col(value).cast("double").alias("value"))
     targets = spark.createDataFrame([(name, float(q)) for name, q in requests.items()], "name string, q double")

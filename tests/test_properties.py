@@ -122,14 +122,19 @@ def test_distributed_quantiles_equal_the_exact_percentile(spark):
     df = spark.createDataFrame(rows, "k string, x double, y double")
     want = df.agg(F.percentile("x", 0.95).alias("x95"), F.percentile("y", 0.5).alias("y50"),
                   F.percentile("y", 0.0).alias("y0"), F.percentile("x", 1.0).alias("x100")).first()
-    got = column_quantiles(df, {"x95": ("x", 0.95), "y50": ("y", 0.5), "y0": ("y", 0.0), "x100": ("x", 1.0)}).first()
+    req = {"x95": ("x", 0.95), "y50": ("y", 0.5), "y0": ("y", 0.0), "x100": ("x", 1.0)}
+    got = column_quantiles(df, req, max_single_task_values=0).first()
+    small = column_quantiles(df, req).first()
     for name in ("x95", "y50", "y0", "x100"):
         assert math.isclose(got[name], want[name], rel_tol=1e-12, abs_tol=1e-12), name
+        assert math.isclose(small[name], want[name], rel_tol=1e-12, abs_tol=1e-12), name
     per = {r.k: r for r in df.groupBy("k").agg(F.percentile("y", 0.99).alias("p99"),
                                                F.median("x").alias("p50")).collect()}
-    for r in grouped_quantiles(df, "y", ["k"], {"p99": 0.99}).collect():
-        assert math.isclose(r.p99, per[r.k].p99, rel_tol=1e-12)
-    for r in grouped_quantiles(df, "x", ["k"], {"p50": 0.5}).collect():
-        assert math.isclose(r.p50, per[r.k].p50, rel_tol=1e-12)
-    empty = column_quantiles(df.where("x > 1000"), {"m": ("x", 0.5)}).collect()
-    assert empty == [] or empty[0].m is None
+    for limit in (0, 10_000):
+        for r in grouped_quantiles(df, "y", ["k"], {"p99": 0.99}, max_single_task_values=limit).collect():
+            assert math.isclose(r.p99, per[r.k].p99, rel_tol=1e-12)
+        for r in grouped_quantiles(df, "x", ["k"], {"p50": 0.5}, max_single_task_values=limit).collect():
+            assert math.isclose(r.p50, per[r.k].p50, rel_tol=1e-12)
+    for limit in (0, 10_000):
+        empty = column_quantiles(df.where("x > 1000"), {"m": ("x", 0.5)}, max_single_task_values=limit).collect()
+        assert len(empty) == 1 and empty[0].m is None
