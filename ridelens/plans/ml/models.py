@@ -12,7 +12,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
@@ -29,6 +29,11 @@ ETA_FEATURES = TRAINING_SET_COLUMNS["eta_training_set"][:-1]
 DEMAND_FEATURES = TRAINING_SET_COLUMNS["demand_training_set"][:-1]
 
 
+def positive_probability(col: str) -> Column:
+    """P(label = 1) from a probability vector; a model that only saw label 0 has one entry and gives 0."""
+    return F.coalesce(F.get(vector_to_array(col), 1), F.lit(0.0))
+
+
 def long_metrics(one_row: DataFrame) -> DataFrame:
     """Turn a one-row DataFrame of metrics into (metric, value) rows."""
     pairs = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
@@ -145,7 +150,7 @@ def churn_classifier_train(spark, source, as_of=T.AS_OF, folds: int = 5) -> Data
     model.write().overwrite().save(registry.model_path(spark, "churn_classifier"))
 
     def proba(m, df):
-        return m.transform(df).withColumn("probability", vector_to_array("probability")[1])
+        return m.transform(df).withColumn("probability", positive_probability("probability"))
 
     pred = proba(model, test).select("driver_id", "probability", F.col("is_churned").alias("actual"))
     cv_parts = []
@@ -229,7 +234,7 @@ def score_with_stored_model(spark, features: DataFrame, model_name: str, keep: l
         out = model.transform(features)
         raw = F.col("prediction")
         if model_name == "churn_classifier":
-            raw = vector_to_array("probability")[1]
+            raw = positive_probability("probability")
         if lo is not None:
             raw = F.greatest(raw, F.lit(lo))
         if hi is not None:
