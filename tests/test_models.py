@@ -108,3 +108,15 @@ def test_churn_classifier_separates_the_label(spark, mid_dir):
         neg = pred[pred["actual"] == 0]["probability"].to_numpy()
         auc = np.mean([(p > q) + 0.5 * (p == q) for p in pos for q in neg])
         assert auc >= 0.9
+
+
+def test_positive_probability_of_a_model_that_only_saw_label_zero_is_zero(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+    rows = [(float(i), float(i % 3), 0) for i in range(20)]
+    df = spark.createDataFrame(rows, "a double, b double, label int")
+    model = Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="features"),
+                             RandomForestClassifier(labelCol="label", numTrees=3, seed=1)]).fit(df)
+    got = model.transform(df).select(models.positive_probability("probability").alias("p")).collect()
+    assert all(r.p == 0.0 for r in got)
