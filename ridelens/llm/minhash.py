@@ -8,10 +8,15 @@ by chance, estimates the similarity of a candidate pair, and pairs that could re
 the threshold are confirmed on their full sets.
 
 Copies: texts with equal sets form one class and take part once. In each band bucket
-every class is first compared with the bucket's smallest one only, which joins large
-groups of near copies without listing their pairs; afterwards the classes of a bucket
-that are still apart are compared with each other. So no link between groups is lost,
-while pairs inside a group that is already joined are never made.
+every class is first compared with the bucket's leader only, the class with the
+smallest set, which joins large groups of near copies without listing their pairs.
+What is left needs no comparison of all with all either. Let x and y be linked, and
+share no shingle outside the leader c. As c is no larger than y, x has at least as much
+in common with c as with y, so x is linked with c, and so is y: they are joined already.
+Hence only classes of different groups that share a shingle outside their leader are
+compared. In the order "outside c first, then by hash", the first shingle that two
+linked sets share stands among the first (1 - threshold) * size + 1 of both, so these
+few serve as keys. No link between groups is lost this way, whatever a bucket's size.
 
 Defined cases: a null text, or one without words, has an empty set and links with
 nothing. A text with fewer words than a shingle is one shingle. Repeated rows and rows
@@ -27,7 +32,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from ridelens.llm.components import connected_components
 from ridelens.llm.text import words_of
@@ -156,9 +161,9 @@ def _needed_bits(ids: DataFrame) -> np.ndarray:
     return np.unpackbits(bits.ravel()).astype(bool)
 
 
-def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """The candidate pairs whose full sets reach the threshold."""
-    needed = _needed_bits(pairs.select(F.explode(F.array("a.id", "b.id")).alias("id")))
+def _stored_sets(nodes: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of the nodes given, and of a few others."""
+    needed = _needed_bits(nodes.select("node.id"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
@@ -166,12 +171,30 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Da
             batch = batch[needed[_bit(batch["_id"])]]
             yield pd.DataFrame({"id": batch["_id"], "hash": batch["_hash"], "shingles": [shingle_set(t, size, hashes).tobytes() for t in batch["_text"]]})
 
-    full = (rows.where("_id is not null").mapInPandas(sets, "id long, hash long, shingles binary")
+    return (rows.where("_id is not null").mapInPandas(sets, "id long, hash long, shingles binary")
             .select(F.struct("id", "hash").alias("node"), "shingles").dropDuplicates(["node"]))
+
+
+def _with_sets(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """Pairs (a, b) with the full sets of both ends."""
+    full = _stored_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), rows, size)
     for k in "ba":
         pairs = pairs.join(full.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")), k)
-    common = pairs.select("a", "b", "a_n", "b_n", _common("a_set", "b_set").alias("common"))
-    return common.where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent).select("a", "b")
+    return pairs
+
+
+def _keys_outside(percent: int):
+    @F.pandas_udf(ArrayType(LongType()))
+    def keys(leader: pd.Series, own: pd.Series) -> pd.Series:
+        """The shingles outside the leader by which two linked sets find each other."""
+        found = []
+        for c, x in zip(leader, own):
+            c, x = np.frombuffer(c, np.uint64), np.frombuffer(x, np.uint64)
+            first = len(x) - -(-len(x) * percent // 100) + 1
+            found.append(np.setdiff1d(x, c, assume_unique=True)[:first].view(np.int64))
+        return pd.Series(found, index=own.index, dtype=object)
+
+    return keys
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -208,18 +231,23 @@ def _links(classes: DataFrame, rows: DataFrame, words: int, percent: int) -> Dat
             pairs = pairs.join(signs.select(F.col("node").alias(k), F.col("n").alias(f"{k}_n"), F.col("registers").alias(f"{k}_r")), k)
         similar = pairs.where(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
         likely = materialize(similar.where(estimated_similarity("a_r", "b_r") >= least).drop("a_r", "b_r"))
-        return materialize(_confirmed(likely, rows, words, percent))
+        common = _with_sets(likely, rows, words).select("a", "b", "a_n", "b_n", _common("a_set", "b_set").alias("common"))
+        return materialize(common.where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent).select("a", "b"))
 
-    leaders = buckets.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1").drop("size")
-    shared = materialize(buckets.join(leaders, "band"))
+    leaders = buckets.groupBy("band").agg(F.min(F.struct("n", "node")).alias("first"), F.count("*").alias("size"))
+    shared = materialize(buckets.join(leaders.where("size > 1").select("band", F.col("first.node").alias("a")), "band"))
     star = materialize(shared.where("node != a").select("a", F.col("node").alias("b")).distinct())
     links = judged(star)
 
     groups = connected_components(links)
-    grouped = shared.join(groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("group"))
-    apart = grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("band")
-    grouped = materialize(grouped.join(apart, "band"))
-    x, y = grouped.alias("x"), grouped.alias("y")
-    close = (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+    grouped = shared.join(groups, "node", "left").select("band", "a", "node", "n", F.coalesce("component", "node").alias("group"))
+    apart = grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("size")).where("x != y and size > 2").select("band")
+    left = materialize(grouped.join(apart, "band").where("node != a").select("a", F.col("node").alias("b"), "n", "group").distinct())
+    keys = F.explode(_keys_outside(percent)("a_set", "b_set")).alias("shingle")
+    keyed = materialize(_with_sets(left, rows, words).select(F.col("b").alias("node"), "n", "group", "a", keys))
+    several = keyed.groupBy("a", "shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("a", "shingle")
+    keyed = keyed.join(several, ["a", "shingle"]).groupBy("a", "shingle", "node", "n", "group").count()
+    x, y = keyed.alias("x"), keyed.alias("y")
+    close = F.expr(f"x.a = y.a and x.shingle = y.shingle and x.group < y.group and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}")
     rest = x.join(y, close).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    return links.union(judged(rest.join(star, ["a", "b"], "left_anti")))
+    return links.union(judged(rest))
