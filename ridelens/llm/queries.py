@@ -11,7 +11,20 @@ from pyspark.sql import functions as F
 
 from ridelens.llm import toxicity as tox
 from ridelens.llm.minhash import near_duplicates
-from ridelens.llm.text import in_fold
+from ridelens.llm import mixing
+from ridelens.llm.main_text import extract_text
+from ridelens.llm.packing import pack
+from ridelens.llm.text import in_fold, word_count
+from ridelens.llm.url_rules import ALLOW, BLOCK, judge_url
+
+#: Sites and sections that the crawl takes or leaves: verdict, host, path.
+SITE_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +43,26 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     found = near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Padded batches of documents within a token budget, counting words as tokens."""
+    docs = table(spark, folder, "documents").select("doc_id", word_count(F.col("text")).alias("words"))
+    return pack(docs, F.col("words")).drop("words")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix by source weights takes of every document."""
+    taken = mixing.copies(table(spark, folder, "documents"))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = table(spark, folder, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the site rules allow each page's URL."""
+    return table(spark, folder, "pages").select("page_id", judge_url(F.col("url"), SITE_RULES).alias("v")).select("page_id", "v.*")
