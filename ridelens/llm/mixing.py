@@ -7,8 +7,10 @@ certain, and the fraction is settled by pivotal rounding: two documents with ope
 fractions trade copies, weighted by their sizes so that the expected words stay the same,
 until one of them is decided; which one gains is drawn at random in proportion. Blocks of
 documents are settled in parallel, each leaves one open document, and these meet in the
-next level of a reduction tree. At most one document per source ends up rounded against
-its neighbours' balance, so a source misses its target by less than that document's size.
+next level of a reduction tree, whose last open document is rounded by itself. Long
+documents are settled first; the words by which they miss their share are spread over the
+open fractions of the shorter ones, so in the end a source misses its target by less than
+the size of one of its short documents.
 
 All draws are hashes of the rows, so reruns agree. Rows repeated exactly share one
 decision. Null and empty texts have size 0 and are never taken. Null is a source of its own.
@@ -24,6 +26,8 @@ from ridelens.session import materialize
 
 #: Documents settled together in one block.
 BLOCK = 200
+#: Classes of size settled one after the other, as multiples of a source's mean size.
+SIZE_CLASSES = (1.0, 0.1, 0.0)
 MOST_COPIES = 3
 
 
@@ -53,7 +57,7 @@ def _draw(*of: Column | str) -> Column:
 
 
 def _settle(units: Column) -> Column:
-    """Pivotal rounding of an array of (unit, open, size): struct (left, done)."""
+    """Pivotal rounding of an array of (size, unit, open): struct (left, done)."""
     def trade(state: Column, new: Column) -> Column:
         old = state["left"]
         ratio = new["size"] / old["size"]
@@ -61,48 +65,66 @@ def _settle(units: Column) -> Column:
         change = F.when(_draw(old["unit"], new["unit"]) * (gain + loss) < loss, gain).otherwise(-loss)
         first, second = old["open"] + change, new["open"] - change / ratio
         settled = F.least(first, 1 - first) <= F.least(second, 1 - second)
-        keep = F.struct(F.when(settled, new["unit"]).otherwise(old["unit"]).alias("unit"),
-                        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.when(settled, second).otherwise(first))).alias("open"),
-                        F.when(settled, new["size"]).otherwise(old["size"]).alias("size"))
-        done = F.struct(F.when(settled, old["unit"]).otherwise(new["unit"]).alias("unit"),
-                        F.round(F.when(settled, first).otherwise(second)).cast("int").alias("extra"))
+        rest = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.when(settled, second).otherwise(first)))
+        keep, gone = (F.when(settled, x).otherwise(y) for x, y in ((new, old), (old, new)))
+        keep = F.struct(keep["size"].alias("size"), keep["unit"].alias("unit"), rest.alias("open"))
+        done = F.struct(gone["size"].alias("size"), gone["unit"].alias("unit"), F.round(F.when(settled, first).otherwise(second)).cast("int").alias("extra"))
         return F.struct(keep.alias("left"), F.concat(state["done"], F.array(done)).alias("done"))
 
-    start = F.struct(units[0].alias("left"), F.expr("cast(array() as array<struct<unit:bigint,extra:int>>)").alias("done"))
+    start = F.struct(units[0].alias("left"), F.expr("cast(array() as array<struct<size:double,unit:bigint,extra:int>>)").alias("done"))
     return F.aggregate(F.slice(units, 2, F.greatest(F.size(units) - 1, F.lit(0))), start, trade)
 
 
+def _balanced(units: DataFrame, missed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Settle units (source, unit, open, size), after taking off the words their source has in excess.
+
+    Returns the units with the copies ``wanted`` of them, and (source, unit, size, extra).
+    """
+    words = units.groupBy(F.col("source").alias("_source")).agg(F.sum("size").alias("words"))
+    excess = missed.join(words, F.col("source").eqNullSafe(F.col("_source"))).select("_source", (F.col("missed") / F.col("words")).alias("excess"))
+    shifted = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("open") - F.col("excess")))
+    units = units.withColumnRenamed("open", "wanted").withColumn("open", F.col("wanted"))
+    level = units = materialize(units.join(excess, F.col("source").eqNullSafe(F.col("_source"))).withColumn("open", shifted).drop("_source", "excess"))
+    decided = []
+    while True:
+        blocks = level.groupBy(F.col("source").alias("_source")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        most = blocks.agg(F.max("blocks")).first()[0] or 1
+        dealt = level.join(blocks, F.col("source").eqNullSafe(F.col("_source"))).withColumn("block", F.pmod(F.xxhash64("unit", "blocks"), "blocks"))
+        members = F.reverse(F.array_sort(F.collect_list(F.struct("size", "unit", "open"))))
+        settled = materialize(dealt.groupBy("source", "block").agg(members.alias("units")).select("source", _settle(F.col("units")).alias("s")))
+        decided.append(settled.select("source", F.explode("s.done").alias("d")).select("source", "d.*"))
+        level = settled.select("source", "s.left.*")
+        if most == 1:
+            break
+    chosen = level.select("source", "size", "unit", (_draw("unit", F.lit(7)) < F.col("open")).cast("int").alias("extra"))
+    for part in decided:
+        chosen = chosen.union(part)
+    return units, chosen
+
+
 def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """How often each row is taken: its key, ``unit`` (the row's hash), size, source_size, target and copies."""
     rows = docs.select(F.col(key).alias("_key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), row_unit(key, text, source).alias("unit"))
     rows = materialize(rows)
-    targets = materialize(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), ).fillna(0, ["source_size"])))
+    targets = materialize(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")).fillna(0, ["source_size"])))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = targets.select(F.col("source").alias("_source"), "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("open"))
     rows = rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
     units = rows.where("size > 0 and open > 0").groupBy("source", "unit", "open").agg(F.sum("size").cast("double").alias("size"))
-    decided, units = [], materialize(units)
-    while True:
-        counts = units.groupBy("source").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        most = counts.agg(F.max("blocks")).first()[0]
-        if most is None:
-            break
-        blocks = counts.withColumnRenamed("source", "_source")
-        dealt = units.join(blocks, F.col("source").eqNullSafe(F.col("_source"))).withColumn("block", F.pmod(F.xxhash64("unit", "blocks"), "blocks"))
-        members = F.reverse(F.array_sort(F.collect_list(F.struct("size", "unit", "open"))))
-        members = F.transform(members, lambda u: F.struct(u["unit"].alias("unit"), u["open"].alias("open"), u["size"].alias("size")))
-        settled = materialize(dealt.groupBy("source", "block").agg(members.alias("units")).select("source", _settle(F.col("units")).alias("s")))
-        decided.append(settled.select(F.explode("s.done").alias("d")).select("d.unit", "d.extra"))
-        units = settled.select("source", "s.left.unit", "s.left.open", "s.left.size")
-        if most == 1:
-            decided.append(units.select("unit", (_draw("unit", F.lit(7)) < F.col("open")).cast("int").alias("extra")))
-            break
-    for part in decided[1:]:
-        decided[0] = decided[0].union(part)
-    taken = F.col("whole")
-    if decided:
-        rows, taken = rows.join(decided[0], "unit", "left"), F.col("whole") + F.coalesce("extra", F.lit(0))
+    mean = units.groupBy(F.col("source").alias("_source")).agg(F.avg("size").alias("mean"))
+    units = materialize(units.join(mean, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
+    missed = units.groupBy("source").agg(F.lit(0.0).alias("missed"))
+    decided, above = None, F.lit(True)
+    for least in SIZE_CLASSES:
+        inside = units.where(above & (F.col("size") > F.col("mean") * least)).drop("mean")
+        above = F.col("size") <= F.col("mean") * least
+        inside, chosen = _balanced(inside, missed)
+        words = inside.select("source", (-F.col("wanted") * F.col("size")).alias("missed")).union(chosen.select("source", F.col("extra") * F.col("size")))
+        missed = materialize(missed.union(words).groupBy("source").agg(F.sum("missed").alias("missed")))
+        decided = chosen if decided is None else decided.union(chosen)
+    rows = rows.join(decided.select("unit", "extra"), "unit", "left")
+    taken = F.col("whole") + F.coalesce("extra", F.lit(0))
     taken = F.when(F.col("size") > 0, taken).otherwise(0).cast("int")
     return rows.select(F.col("_key").alias(key), "unit", "size", "source_size", "target", taken.alias("copies"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ridelens.llm import toxicity as tox
 from ridelens.llm.minhash import near_duplicates
 from ridelens.llm import mixing
+from ridelens.llm.disclosure import KINDS, find_personal_data, joined_spans
 from ridelens.llm.main_text import extract_text
 from ridelens.llm.packing import pack
 from ridelens.llm.text import in_fold, word_count
@@ -66,3 +67,12 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the site rules allow each page's URL."""
     return table(spark, folder, "pages").select("page_id", judge_url(F.col("url"), SITE_RULES).alias("v")).select("page_id", "v.*")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it stands."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(joined_spans(F.col("spans")), 256).alias("base_sha256"),
+                        joined_spans(F.array_sort(F.concat("spans", "terms"))).alias("spans"))
