@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from ridelens.llm import toxicity as tox
 from ridelens.llm.minhash import near_duplicates
 from ridelens.llm import mixing
+from ridelens.llm.collisions import linked_vectors
 from ridelens.llm.disclosure import KINDS, find_personal_data, joined_spans
+from ridelens.llm.kmeans_tree import nearest_neighbours
 from ridelens.llm.main_text import extract_text
 from ridelens.llm.packing import pack
 from ridelens.llm.text import in_fold, word_count
@@ -76,3 +78,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(joined_spans(F.col("spans")), 256).alias("base_sha256"),
                         joined_spans(F.array_sort(F.concat("spans", "terms"))).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return linked_vectors(table(spark, folder, "embeddings")).withColumnRenamed("component", "component_id")
