@@ -53,10 +53,10 @@ _XOR, _ODD = _seeds[0], _seeds[1] * np.uint64(2) + np.uint64(1)
 class _WordHashes(dict):
     """64-bit hashes of words, remembered for the words seen lately."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         if len(self) > 300_000:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
 
@@ -72,7 +72,7 @@ def shingle_set(text: str | None, size: int, hashes: dict | None = None) -> np.n
     if not words:
         return np.empty(0, np.uint64)
     hashes = _WordHashes() if hashes is None else hashes
-    h = np.fromiter((hashes[w] for w in words), np.uint64, len(words))
+    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     width = min(size, len(h))
     total = np.full(len(h) - width + 1, width, np.uint64)
     for i in range(width):
@@ -220,6 +220,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                         F.coalesce(F.col("_id") == component, F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
+                            percent: int = 80) -> DataFrame:
+    """The documents left when one of each group stays; of repeated rows one stays too."""
+    kept = near_duplicates(docs, key, text, words, percent).where("kept").select(F.col(key).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    marked = docs.withColumn("_text_hash", F.xxhash64(F.col(text)))
+    left = marked.join(kept, (F.col("_text_hash") == F.col("_hash")) & F.col(key).eqNullSafe(F.col("_id")), "left_semi")
+    return left.dropDuplicates([key, "_text_hash"]).drop("_text_hash")
+
+
 def _links(classes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join the classes of each group."""
     least = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5

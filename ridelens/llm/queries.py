@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm import toxicity as tox
+from ridelens.llm.maxent import text_log_probability
 from ridelens.llm.minhash import near_duplicates
 from ridelens.llm import mixing
 from ridelens.llm.collisions import linked_vectors
@@ -88,3 +89,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return linked_vectors(table(spark, folder, "embeddings")).withColumnRenamed("component", "component_id")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them; the rest is held out for judging."""
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scored = text_log_probability(table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -6,16 +6,12 @@ A to Z are lower-cased, so results don't depend on a locale or Unicode version.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-WORDS = re.compile(WORD)
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER_TABLE = {ord(c): c.lower() for c in UPPER}
-ASCII_SPACE = {9: " ", 10: " ", 11: " ", 12: " ", 13: " "} | LOWER_TABLE
 
 
 def lower_ascii(text: Column) -> Column:
@@ -23,9 +19,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
-def words_of(text: str | None) -> list[str]:
-    """The lower-cased words of a text; none for null."""
-    return [w for w in text.translate(ASCII_SPACE).split(" ") if w] if text else []
+def words_of(text: str | None) -> list[bytes]:
+    """The lower-cased words of a text in UTF-8; none for null.
+
+    Bytes are lower-cased and split just as a word is defined above, which text isn't.
+    """
+    return text.encode("utf-8", "replace").lower().split() if text else []
 
 
 def word_count(text: Column) -> Column:
