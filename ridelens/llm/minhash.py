@@ -7,16 +7,12 @@ become candidates. The share of equal registers, corrected for registers that ag
 by chance, estimates the similarity of a candidate pair, and pairs that could reach
 the threshold are confirmed on their full sets.
 
-Copies: texts with equal sets form one class and take part once. In each band bucket
-every class is first compared with the bucket's leader only, the class with the
-smallest set, which joins large groups of near copies without listing their pairs.
-What is left needs no comparison of all with all either. Let x and y be linked, and
-share no shingle outside the leader c. As c is no larger than y, x has at least as much
-in common with c as with y, so x is linked with c, and so is y: they are joined already.
-Hence only classes of different groups that share a shingle outside their leader are
-compared. In the order "outside c first, then by hash", the first shingle that two
-linked sets share stands among the first (1 - threshold) * size + 1 of both, so these
-few serve as keys. No link between groups is lost this way, whatever a bucket's size.
+Copies: texts with equal sets form one class and take part once. In each band bucket a
+class is compared with the bucket's leader only, at first the class with the smallest set, so the
+pairs grow with the number of texts and not with the square of a group. Classes that are
+still apart although they share a bucket meet again in finer buckets, which ask for
+agreement in two bands and then in four, each with a leader of its own. A link is missed
+only if its two texts never meet in a bucket whose leader is linked with both.
 
 Defined cases: a null text, or one without words, has an empty set and links with
 nothing. A text with fewer words than a shingle is one shingle. Repeated rows and rows
@@ -32,7 +28,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType
 
 from ridelens.llm.components import connected_components
 from ridelens.llm.text import words_of
@@ -41,6 +37,8 @@ from ridelens.session import materialize
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
+#: Bands that must agree in each round, as distances from the first.
+FINER = (((0,),), ((0, 1), (0, 2), (0, 5), (0, 7), (0, 11)), ((0, 1, 3, 7), (0, 2, 5, 11), (0, 4, 9, 14), (0, 6, 8, 13)))
 #: Standard errors that an estimate may lie below the threshold before a pair is given up.
 SLACK = 4.0
 #: Bits of the set of keys whose shingles are needed again; its size doesn't depend on the input.
@@ -183,20 +181,6 @@ def _with_sets(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     return pairs
 
 
-def _keys_outside(percent: int):
-    @F.pandas_udf(ArrayType(LongType()))
-    def keys(leader: pd.Series, own: pd.Series) -> pd.Series:
-        """The shingles outside the leader by which two linked sets find each other."""
-        found = []
-        for c, x in zip(leader, own):
-            c, x = np.frombuffer(c, np.uint64), np.frombuffer(x, np.uint64)
-            first = len(x) - -(-len(x) * percent // 100) + 1
-            found.append(np.setdiff1d(x, c, assume_unique=True)[:first].view(np.int64))
-        return pd.Series(found, index=own.index, dtype=object)
-
-    return keys
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Groups of texts that are linked by a similarity of ``percent`` or more, directly or through others.
@@ -233,7 +217,6 @@ def _links(classes: DataFrame, rows: DataFrame, words: int, percent: int) -> Dat
     """Links (a, b) that join the classes of each group."""
     least = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
     signs = classes.select("node", F.col("n_shingles").alias("n"), "registers")
-    buckets = classes.select(F.explode("bands").alias("band"), "node", F.col("n_shingles").alias("n"))
 
     def judged(pairs: DataFrame) -> DataFrame:
         for k in "ba":
@@ -243,20 +226,20 @@ def _links(classes: DataFrame, rows: DataFrame, words: int, percent: int) -> Dat
         common = _with_sets(likely, rows, words).select("a", "b", "a_n", "b_n", _common("a_set", "b_set").alias("common"))
         return materialize(common.where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent).select("a", "b"))
 
-    leaders = buckets.groupBy("band").agg(F.min(F.struct("n", "node")).alias("first"), F.count("*").alias("size"))
-    shared = materialize(buckets.join(leaders.where("size > 1").select("band", F.col("first.node").alias("a")), "band"))
-    star = materialize(shared.where("node != a").select("a", F.col("node").alias("b")).distinct())
-    links = judged(star)
-
-    groups = connected_components(links)
-    grouped = shared.join(groups, "node", "left").select("band", "a", "node", "n", F.coalesce("component", "node").alias("group"))
-    apart = grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("size")).where("x != y and size > 2").select("band")
-    left = materialize(grouped.join(apart, "band").where("node != a").select("a", F.col("node").alias("b"), "n", "group").distinct())
-    keys = F.explode(_keys_outside(percent)("a_set", "b_set")).alias("shingle")
-    keyed = materialize(_with_sets(left, rows, words).select(F.col("b").alias("node"), "n", "group", "a", keys))
-    several = keyed.groupBy("a", "shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("a", "shingle")
-    keyed = keyed.join(several, ["a", "shingle"]).groupBy("a", "shingle", "node", "n", "group").count()
-    x, y = keyed.alias("x"), keyed.alias("y")
-    close = F.expr(f"x.a = y.a and x.shingle = y.shingle and x.group < y.group and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}")
-    rest = x.join(y, close).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    return links.union(judged(rest))
+    rows_left, links = classes.select("node", F.col("n_shingles").alias("n"), "bands", F.col("node").alias("group")), None
+    for agreeing in FINER:
+        keys = [F.xxhash64(F.lit(i), F.lit(len(far)), *(F.get("bands", F.lit((i + d) % BANDS)) for d in far)) for far in agreeing for i in range(BANDS)]
+        buckets = rows_left.select(F.explode(F.array(*keys)).alias("key"), "node", "n", "group")
+        # One leader for many buckets saves pairs at first; later, leaders drawn anew for each bucket reach more of a group.
+        turn = F.col("n") if links is None else F.xxhash64("key", "node")
+        first = F.min(F.struct(turn.alias("turn"), "node", "group")).alias("first")
+        leaders = buckets.groupBy("key").agg(first, F.max("group").alias("last"), F.min("group").alias("least")).where("last != least").select("key", "first")
+        shared = materialize(buckets.join(leaders, "key").select("node", F.col("first.node").alias("a"), "group", F.col("first.group").alias("a_group")))
+        found = judged(shared.where("group != a_group").select("a", F.col("node").alias("b")).distinct())
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        # Those that share a bucket with another group go on, and those of their group with them.
+        group = F.coalesce("component", "node").alias("group")
+        ends = [shared.select(F.col(k).alias("node")).distinct().join(groups, "node", "left").select("node", group) for k in ("node", "a")]
+        rows_left = materialize(classes.select("node", F.col("n_shingles").alias("n"), "bands").join(ends[0].union(ends[1]).distinct(), "node"))
+    return links
