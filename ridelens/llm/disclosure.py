@@ -7,7 +7,7 @@ meant. The corpus gives the estimate, P(entity | term) = texts with both / texts
 term, and terms at or above a disclosure threshold are marked wherever they occur.
 
 Copies of one text would make all their rare words look revealing. An entity therefore
-counts as recurring only if it follows several different words, which copies don't show.
+counts as recurring only if different words lead up to it in several texts.
 
 Everything runs as DataFrame expressions. Positions count code points, the end is
 exclusive. Null and empty texts have no spans; repeated rows get the same spans each.
@@ -102,7 +102,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, text: str = "text", leas
     """
     seen = found.select("text_hash", F.explode(F.arrays_zip("spans", "near")).alias("s")).select(
         "text_hash", F.concat_ws(":", "s.spans.kind", F.lower("s.spans.value")).alias("entity"), "s.near")
-    recurring = (seen.groupBy("entity", F.coalesce(F.get("near.before", F.size("near.before") - 1), F.lit("")).alias("word")).count()
+    recurring = (seen.groupBy("entity", F.col("near.before").alias("before")).count()
                  .groupBy("entity").count().where(F.col("count") >= texts).select("entity"))
     terms = F.explode(F.array_distinct(F.concat("near.before", "near.after"))).alias("term")
     both = (seen.join(recurring, "entity").select("entity", "text_hash", terms).where(F.col("term").rlike(r"\p{L}{3}") & ~F.col("term").contains("@"))
