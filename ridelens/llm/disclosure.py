@@ -132,8 +132,10 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         before = F.substring(value, F.greatest(s["start"] - NEAR, F.lit(0)) + 1, F.least(s["start"], F.lit(NEAR)))
         after = F.substring(value, s["end"] + 1, F.lit(NEAR))
         words = [F.filter(F.split(lower_ascii(part), SPACES), lambda w: w != "") for part in (before, after)]
-        # The outermost word may be cut.
-        return F.struct(F.slice(words[0], 2, NEAR).alias("before"), F.slice(words[1], 1, F.greatest(F.size(words[1]) - 1, F.lit(0))).alias("after"))
+        # The outermost word may be cut, unless the text itself begins or ends there.
+        first = F.when(s["start"] > NEAR, 2).otherwise(1)
+        last = F.size(words[1]) - F.when(F.length(value) > s["end"] + NEAR, 1).otherwise(0)
+        return F.struct(F.slice(words[0], first, F.lit(NEAR)).alias("before"), F.slice(words[1], F.lit(1), F.greatest(last, F.lit(0))).alias("after"))
 
     spans = docs.select(F.col(key), F.xxhash64(F.col(text)).alias("text_hash"), value.alias("_text"), personal_spans(value).alias("spans"))
     value = F.col("_text")
