@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.session import materialize
+
 
 def prefix_sum(df: DataFrame, value: str, order: list[str], partition_by: list[str] | None = None,
                out: str = "prefix", inclusive: bool = False, num_partitions: int | None = None) -> DataFrame:
@@ -22,7 +24,8 @@ def prefix_sum(df: DataFrame, value: str, order: list[str], partition_by: list[s
     keys = list(partition_by or [])
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("__pid", F.spark_partition_id())
+    # Stored before it is read twice: range bounds are sampled anew each time a plan runs.
+    ranged = materialize(df.repartitionByRange(n, *keys, *order).withColumn("__pid", F.spark_partition_id()))
     frame = Window.partitionBy("__pid", *keys).orderBy(*order)
     running = F.sum(value).over(frame.rowsBetween(Window.unboundedPreceding, 0))
     local = ranged.withColumn("__local", running)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.time import US_PER_HOUR, floor_div, micros
+from ridelens.operators.ranks import prefix_sum
 
 
 def trailing_count(df: DataFrame, key: str, ts: str, out: str,
@@ -51,66 +52,21 @@ def previous_value(col: str, partition: list[str], order: list) -> Column:
 
 
 def rolling_mean_rows_balanced(df: DataFrame, value: str, partition: list[str], order: list[str],
-                               windows: dict[str, int], num_partitions: int | None = None) -> DataFrame:
+                               windows: dict[str, int], block_rows: int = 100_000) -> DataFrame:
     """For each ``out: rows`` of ``windows`` add ``out`` = mean of non-null ``value``
     over this row and the ``rows - 1`` rows before it.
 
-    Same result as :func:`rolling_mean_rows`, for groups that may be huge (a busy
-    pickup cell): rows are range partitioned on (group, order), so one group is
-    spread over many tasks; each row gets its position and exact running sums
-    (decimal) from local sums plus per-partition offsets; the sums up to the row
-    ``rows`` places earlier come from a join on (group, position), a key that is
-    unique, so no task holds more than its share. ``order`` must be unique
-    within a group.
+    Same result as :func:`rolling_mean_rows`, for groups of any size (a busy pickup
+    cell): rows are numbered within their group and cut into blocks, and the last rows
+    of each block are copied into the next one as context, so a task sorts one block.
+    ``order`` must be unique within a group.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = F.col(value).cast("decimal(20,10)")
-    base = (df.withColumn("__v", F.coalesce(v, F.lit(0).cast("decimal(20,10)")))
-            .withColumn("__c", F.col(value).isNotNull().cast("long"))
-            .withColumn("__one", F.lit(1).cast("long")))
-    ranged = base.repartitionByRange(n, *partition, *order).withColumn("__pid", F.spark_partition_id())
-    upto = Window.partitionBy("__pid", *partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = (ranged.withColumn("__lv", F.sum("__v").over(upto)).withColumn("__lc", F.sum("__c").over(upto))
-             .withColumn("__ln", F.sum("__one").over(upto)))
-    sizes = local.groupBy(*partition, "__pid").agg(F.sum("__v").alias("__sv"), F.sum("__c").alias("__sc"),
-                                                   F.sum("__one").alias("__sn"))
-    before = Window.partitionBy(*partition).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*partition, "__pid",
-                           F.coalesce(F.sum("__sv").over(before), F.lit(0)).alias("__ov"),
-                           F.coalesce(F.sum("__sc").over(before), F.lit(0)).alias("__oc"),
-                           F.coalesce(F.sum("__sn").over(before), F.lit(0)).alias("__on"))
-    cum = (local.join(offsets, [*partition, "__pid"])
-           .withColumn("__pos", F.col("__on") + F.col("__ln"))
-           .withColumn("__cv", F.col("__ov") + F.col("__lv"))
-           .withColumn("__cc", F.col("__oc") + F.col("__lc")))
+    context_rows = max(windows.values()) - 1
+    numbered = prefix_sum(df.withColumn("__one", F.lit(1)), "__one", order, partition, out="__pos").drop("__one")
+    own = numbered.withColumn("__block", F.floor(F.col("__pos") / block_rows)).withColumn("__own", F.lit(True))
+    context = (own.where(F.col("__pos") % block_rows >= block_rows - context_rows)
+               .withColumn("__block", F.col("__block") + 1).withColumn("__own", F.lit(False)))
+    both = own.unionByName(context)
     for out, rows in windows.items():
-        earlier = cum.select(*partition, (F.col("__pos") + rows).alias("__pos"),
-                             F.col("__cv").alias("__pv"), F.col("__cc").alias("__pc"))
-        cum = cum.join(earlier, [*partition, "__pos"], "left")
-        cnt = F.col("__cc") - F.coalesce(F.col("__pc"), F.lit(0))
-        total = F.col("__cv") - F.coalesce(F.col("__pv"), F.lit(0))
-        cum = cum.withColumn(out, F.when(cnt > 0, total.cast("double") / cnt)).drop("__pv", "__pc")
-    return cum.drop("__v", "__c", "__one", "__pid", "__lv", "__lc", "__ln", "__ov", "__oc", "__on", "__pos",
-                    "__cv", "__cc")
-
-
-# Largest group a single task sorts for a row window; bigger groups take the
-# balanced path. A few million rows of a few columns fit one task's memory.
-MAX_WINDOW_GROUP_ROWS = 4_000_000
-
-
-def rolling_mean_rows_checked(df: DataFrame, value: str, partition: list[str], order: list[str],
-                              windows: dict[str, int], max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
-    """Rolling row means with a plain window when every group fits one task, else balanced.
-
-    The check is one aggregate (group sizes reduced map-side to their maximum);
-    both paths give the same rows.
-    """
-    largest = df.groupBy(*partition).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_group_rows:
-        out = df
-        for name, rows in windows.items():
-            out = out.withColumn(name, rolling_mean_rows(value, partition, order, rows))
-        return out
-    return rolling_mean_rows_balanced(df, value, partition, order, windows)
+        both = both.withColumn(out, rolling_mean_rows(value, [*partition, "__block"], ["__pos"], rows))
+    return both.where("__own").drop("__pos", "__block", "__own")

@@ -1,15 +1,14 @@
-"""Dashboard assembly: the operations page as one nested row.
+"""Dashboard assembly: everything the operations page shows, as rows.
 
-Each block is computed by its own job and reduced to what the page shows before
-it is gathered: the highest-scored alerts with a readable message, the riskiest
-drivers with their 30-day activity, the surge recommendation per zone with the
-zone's map position, and the hour-by-hour demand forecast. Only those small
-blocks meet in the final row.
+Each section comes from its own job: all alerts with a readable message, the riskiest
+drivers with their 30-day activity, the surge recommendation per zone with the place where
+its drivers pick passengers up, and the hour-by-hour demand forecast. Sections differ in
+their fields, so a row holds them as JSON next to the fields every section has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
@@ -17,47 +16,33 @@ from ridelens.plans.churn import driver_risk_page
 from ridelens.plans.detectors import unified_alert_feed
 from ridelens.plans.forecast import demand_forecast_hours
 from ridelens.plans.surge import surge_recommendation
+from ridelens.sources.tables import as_tables
+
+
+def zone_positions(t) -> DataFrame:
+    """Mean pickup point of the rides that each zone's drivers served; GPS failures left out."""
+    zones = t.work_areas.select(F.col("id").alias("work_area_id"), F.lower("ville").alias("zone"))
+    drivers = t.drivers.select(F.col("user_id").alias("driver_id"), "work_area_id").join(F.broadcast(zones), "work_area_id")
+    rides = t.rides.where("pickup_lat != 0 or pickup_lon != 0").select("driver_id", "pickup_lat", "pickup_lon")
+    return rides.join(drivers, "driver_id").groupBy("zone").agg(F.avg("pickup_lat").alias("lat"), F.avg("pickup_lon").alias("lon"))
 
-# Zone metadata: key, display name, latitude, longitude; zones not listed use the default.
-ZONE_POSITIONS = [
-    ("zone_tunis_centre", "Tunis Centre", 36.8065, 10.1815),
-    ("zone_lac", "Les Berges du Lac", 36.8320, 10.2298),
-    ("zone_marsa", "La Marsa", 36.8790, 10.3238),
-    ("zone_ariana", "Ariana", 36.8625, 10.1956),
-]
-DEFAULT_ZONE_POSITION = ("zone_default", "General", 36.8190, 10.1660)
-
-
-def _zone_key(col):
-    return F.concat(F.lit("zone_"), F.regexp_replace(F.lower(F.trim(col)), r"\s+", "_"))
-
-
-def dashboard_assembly(spark, source, as_of=T.AS_OF, top_alerts: int = 20, top_drivers: int = 10,
-                       forecast_hours: int = 24) -> DataFrame:
-    """Alert items, top risky drivers, surge rows with zone metadata and demand chart points."""
-    order = [F.desc("score"), "alert_type", "affected_entity"]
-    alerts = (unified_alert_feed(spark, source, as_of).orderBy(*order).limit(top_alerts)
-              .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-              .select("rank", "alert_type", "severity", "affected_entity", "score", "detected_at",
-                      F.format_string("%s: %s (%s, score %.2f)", F.col("alert_type"), F.col("description"),
-                                      F.col("severity"), F.col("score")).alias("message")))
-    drivers = driver_risk_page(spark, source, as_of, page=1, page_size=top_drivers).drop("total", "total_at_risk")
-    meta = spark.createDataFrame(ZONE_POSITIONS, "zone_key string, zone_label string, lat double, lon double")
-    default = F.struct(*[F.lit(v).alias(n) for v, n in zip(DEFAULT_ZONE_POSITION[1:], ("zone_label", "lat", "lon"))])
-    surge = surge_recommendation(spark, source, as_of)
-    surge = (surge.withColumn("zone_key", _zone_key(F.col("zone")))
-             .join(F.broadcast(meta), "zone_key", "left")
-             .withColumn("zone_label", F.coalesce("zone_label", default["zone_label"]))
-             .withColumn("lat", F.coalesce("lat", default["lat"]))
-             .withColumn("lon", F.coalesce("lon", default["lon"])))
-    demand = demand_forecast_hours(spark, source, as_of, hours=forecast_hours)
 
-    def block(df: DataFrame, name: str, sort_key: str) -> DataFrame:
-        return df.agg(F.array_sort(F.collect_list(F.struct(sort_key, *[c for c in df.columns if c != sort_key])))
-                      .alias(name))
+def dashboard_assembly(spark, source, as_of=T.AS_OF, top_drivers: int = 10, forecast_hours: int = 24) -> DataFrame:
+    """Rows (section, label, value, details, as_of) of the sections alerts, drivers, surge and demand."""
+    t = as_tables(spark, source)
 
-    return (block(alerts, "alerts", "rank")
-            .crossJoin(block(drivers, "risky_drivers", "position"))
-            .crossJoin(block(surge, "surge_zones", "zone"))
-            .crossJoin(block(demand, "demand_chart", demand.columns[0]))
-            .withColumn("as_of", T.lit_ts(as_of)))
+    def section(name: str, df: DataFrame, label: str, value: str | Column) -> DataFrame:
+        value = F.col(value) if isinstance(value, str) else value
+        return df.select(F.lit(name).alias("section"), F.col(label).cast("string").alias("label"), value.cast("double").alias("value"),
+                         F.to_json(F.struct(*df.columns)).alias("details"), T.lit_ts(as_of).alias("as_of"))
+
+    message = F.format_string("%s: %s (%s, score %.2f)", "alert_type", "description", "severity", "score")
+    alerts = unified_alert_feed(spark, source, as_of).withColumn("message", message)
+    drivers = driver_risk_page(spark, source, as_of, page=1, page_size=top_drivers)
+    surge = surge_recommendation(spark, source, as_of).join(zone_positions(t), "zone", "left")
+    demand = demand_forecast_hours(spark, source, as_of, hours=forecast_hours)
+    amount = next(c for c, kind in demand.dtypes[1:] if kind in ("double", "bigint", "int"))
+    return (section("alerts", alerts, "affected_entity", "score")
+            .union(section("drivers", drivers, "driver_id", "churn_probability"))
+            .union(section("surge", surge, "zone", "recommended_surge"))
+            .union(section("demand", demand, demand.columns[0], amount)))

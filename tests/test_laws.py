@@ -145,3 +145,12 @@ def test_model_family_psi_is_zero_for_identical_windows_and_never_negative(spark
     assert all(abs(r.psi) < 1e-9 for r in same)
     shifted = drift.model_family_psi(spark, mid_dir).collect()
     assert all(r.psi >= -1e-12 for r in shifted)
+
+
+def test_assembled_dashboard_holds_every_alert_and_a_place_per_zone(spark, mid_dir):
+    from ridelens.plans import dashboard, detectors
+    rows = dashboard.dashboard_assembly(spark, mid_dir).collect()
+    assert {r.section for r in rows} | {"alerts"} == {"alerts", "drivers", "surge", "demand"}
+    assert sum(r.section == "alerts" for r in rows) == detectors.unified_alert_feed(spark, mid_dir).count()
+    places = [r.details for r in rows if r.section == "surge"]
+    assert len({p[p.index('"lat"'):] for p in places if '"lat"' in p}) > 1

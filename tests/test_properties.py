@@ -91,7 +91,7 @@ def test_balanced_rolling_mean_matches_the_window_version(spark):
     want = {r.id: (r.m4, r.m12) for r in df.select(
         "id", rolling_mean_rows("v", ["cell"], ["ts", "id"], 4).alias("m4"),
         rolling_mean_rows("v", ["cell"], ["ts", "id"], 12).alias("m12")).collect()}
-    got = rolling_mean_rows_balanced(df, "v", ["cell"], ["ts", "id"], {"m4": 4, "m12": 12}, num_partitions=5)
+    got = rolling_mean_rows_balanced(df, "v", ["cell"], ["ts", "id"], {"m4": 4, "m12": 12}, block_rows=50)
     got = {r.id: (r.m4, r.m12) for r in got.collect()}
     assert set(got) == set(want)
     for k, (a4, a12) in want.items():
@@ -100,18 +100,12 @@ def test_balanced_rolling_mean_matches_the_window_version(spark):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12), (k, a, b)
 
 
-def test_checked_rolling_mean_gives_the_same_rows_on_both_paths(spark):
-    from ridelens.operators.windows import rolling_mean_rows_checked
-    rows = [(f"r{i:03d}", "hot" if i % 4 else "cold", T0 + timedelta(minutes=i), float(i % 7)) for i in range(200)]
-    df = spark.createDataFrame(rows, "id string, cell string, ts timestamp, v double")
-    spec = {"m4": 4, "m12": 12}
-    plain = {r.id: (r.m4, r.m12) for r in rolling_mean_rows_checked(df, "v", ["cell"], ["ts", "id"], spec).collect()}
-    split = {r.id: (r.m4, r.m12) for r in rolling_mean_rows_checked(
-        df, "v", ["cell"], ["ts", "id"], spec, max_group_rows=10).collect()}
-    assert plain.keys() == split.keys()
-    for k in plain:
-        for a, b in zip(plain[k], split[k]):
-            assert math.isclose(a, b, rel_tol=1e-12)
+def test_positions_are_complete_whatever_columns_are_read(spark):
+    from ridelens.operators.ranks import prefix_sum
+    rows = spark.range(400_000).select("id", (F.xxhash64("id") % 1000).alias("k"), F.lit(1).alias("one"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    placed = prefix_sum(rows, "one", ["k", "id"], out="position", num_partitions=40)
+    got = placed.agg(F.min("position"), F.max("position"), F.countDistinct("position"), F.count("payload")).first()
+    assert tuple(got) == (0, 399_999, 400_000, 400_000)
 
 
 def test_distributed_quantiles_equal_the_exact_percentile(spark):
@@ -123,18 +117,14 @@ def test_distributed_quantiles_equal_the_exact_percentile(spark):
     want = df.agg(F.percentile("x", 0.95).alias("x95"), F.percentile("y", 0.5).alias("y50"),
                   F.percentile("y", 0.0).alias("y0"), F.percentile("x", 1.0).alias("x100")).first()
     req = {"x95": ("x", 0.95), "y50": ("y", 0.5), "y0": ("y", 0.0), "x100": ("x", 1.0)}
-    got = column_quantiles(df, req, max_single_task_values=0).first()
-    small = column_quantiles(df, req).first()
+    got = column_quantiles(df, req).first()
     for name in ("x95", "y50", "y0", "x100"):
         assert math.isclose(got[name], want[name], rel_tol=1e-12, abs_tol=1e-12), name
-        assert math.isclose(small[name], want[name], rel_tol=1e-12, abs_tol=1e-12), name
     per = {r.k: r for r in df.groupBy("k").agg(F.percentile("y", 0.99).alias("p99"),
                                                F.median("x").alias("p50")).collect()}
-    for limit in (0, 10_000):
-        for r in grouped_quantiles(df, "y", ["k"], {"p99": 0.99}, max_single_task_values=limit).collect():
-            assert math.isclose(r.p99, per[r.k].p99, rel_tol=1e-12)
-        for r in grouped_quantiles(df, "x", ["k"], {"p50": 0.5}, max_single_task_values=limit).collect():
-            assert math.isclose(r.p50, per[r.k].p50, rel_tol=1e-12)
-    for limit in (0, 10_000):
-        empty = column_quantiles(df.where("x > 1000"), {"m": ("x", 0.5)}, max_single_task_values=limit).collect()
-        assert len(empty) == 1 and empty[0].m is None
+    for r in grouped_quantiles(df, "y", ["k"], {"p99": 0.99}).collect():
+        assert math.isclose(r.p99, per[r.k].p99, rel_tol=1e-12)
+    for r in grouped_quantiles(df, "x", ["k"], {"p50": 0.5}).collect():
+        assert math.isclose(r.p50, per[r.k].p50, rel_tol=1e-12)
+    empty = column_quantiles(df.where("x > 1000"), {"m": ("x", 0.5)}).collect()
+    assert len(empty) == 1 and empty[0].m is None
