@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ridelens.functions import time as T
 from ridelens.functions.rules import ALERT_RULES, SEVERITY_ORDER, fingerprint, severity_rank
 from ridelens.plans.detectors import unified_alert_feed
+from ridelens.session import fresh_workspace, materialize
 from ridelens.sources.tables import as_tables
 
 H_US = T.US_PER_HOUR
@@ -165,10 +166,15 @@ def alert_channel_fanout(spark, source, as_of=T.AS_OF, span_start=None) -> DataF
     return fan_out(th.where(F.col("outcome") == "sent"), rules_frame(spark))
 
 
-def detect_and_alert_run(spark, source, as_of=T.AS_OF) -> DataFrame:
-    """Run all detectors once and pass their alerts through the rules with fresh cooldown state."""
-    feed = unified_alert_feed(spark, source, as_of)
-    th = throttle(feed, rules_frame(spark))
+def detect_and_alert_run(spark, source, as_of=T.AS_OF, deliveries: str | None = None) -> DataFrame:
+    """Run all detectors once, pass their alerts through the rules with fresh cooldown state, and count the outcomes.
+
+    The delivery rows of the sent alerts are stored under ``deliveries`` (a new folder by default).
+    """
+    rules = rules_frame(spark)
+    th = materialize(throttle(unified_alert_feed(spark, source, as_of), rules))
+    fan_out(th.where(F.col("outcome") == "sent"), rules).write.mode("overwrite").parquet(
+        deliveries or fresh_workspace(spark, "alert_deliveries"))
     return th.agg(F.count(F.lit(1)).alias("processed"),
                   F.count(F.when(F.col("outcome") == "sent", 1)).alias("sent"),
                   F.count(F.when(F.col("outcome") == "throttled", 1)).alias("throttled"),

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
 from ridelens.operators.stats import with_global_stats
+from ridelens.session import materialize
 from ridelens.sources.tables import as_tables
 
+LOG = logging.getLogger(__name__)
+
 ALERT_COLUMNS = ["alert_type", "severity", "affected_entity", "score", "detected_at", "description"]
 
 
@@ -73,7 +78,10 @@ def _as_alerts(df: DataFrame, as_of, description) -> DataFrame:
 
 
 def detector_alerts(spark, source, as_of=T.AS_OF) -> list[DataFrame]:
-    """Each detector's alerts in the common schema; a detector that cannot be planned is left out."""
+    """Each detector's alerts in the common schema; one that fails is logged and left out.
+
+    Each detector runs and is stored by itself, so a failure while running can't stop the others.
+    """
     builders = [
         (payment_spike_alerts, lambda: F.format_string(
             "Passenger %s: %d rides and %.2f spent in the last hour", F.col("affected_entity"),
@@ -88,9 +96,9 @@ def detector_alerts(spark, source, as_of=T.AS_OF) -> list[DataFrame]:
     out = []
     for build, describe in builders:
         try:
-            out.append(_as_alerts(build(spark, source, as_of), as_of, describe()))
+            out.append(materialize(_as_alerts(build(spark, source, as_of), as_of, describe())))
         except Exception:
-            continue
+            LOG.exception("detector %s failed", build)
     return out
 
 

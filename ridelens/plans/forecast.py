@@ -7,6 +7,9 @@ join is against a bounded, broadcastable table.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,6 +107,27 @@ def revenue_forecast_days(spark, source, as_of=T.AS_OF, days: int = 7, lookback_
                       uplift.alias("uplift_pct"), F.round("slope", 4).alias("trend_slope"))
 
 
+def revenue_forecast_backtest(spark, source, as_of=T.AS_OF, weeks: int = 4, tz: str = T.LOCAL_TZ) -> DataFrame:
+    """The weekly revenue forecasts of the last ``weeks`` weeks beside the revenue that followed.
+
+    Each forecast uses only what was known at its origin; an origin without history gives no rows.
+    """
+    t = as_tables(spark, source)
+    end = T.as_utc(as_of)
+    past = [revenue_forecast_days(spark, t, end - timedelta(days=7 * i), 7, tz=tz)
+            .where(F.col("baseline_revenue").isNotNull())
+            .select(T.lit_ts(end - timedelta(days=7 * i)).alias("origin"), "forecast_date", "predicted_revenue")
+            for i in range(1, weeks + 1)]
+    actual = (t.rides.where((F.col("status") == "COMPLETED") & (F.col("price_final") >= 0)
+                            & T.in_window("completed_at", end + timedelta(days=1), days=7 * weeks + 2))
+              .groupBy(T.local_date("completed_at", tz).alias("forecast_date"))
+              .agg(F.round(F.sum("price_final").cast("double"), 2).alias("actual_revenue")))
+    both = reduce(DataFrame.unionByName, past).join(actual, "forecast_date", "left").na.fill(0.0, ["actual_revenue"])
+    return both.select("origin", "forecast_date", "predicted_revenue", "actual_revenue", F.when(
+        F.col("actual_revenue") != 0, 100 * F.abs(F.col("predicted_revenue") - F.col("actual_revenue"))
+        / F.col("actual_revenue")).alias("abs_pct_error"))
+
+
 # Reference SQL (DuckDB dialect, reference time 2025-09-01 00:00 UTC, zone Africa/Tunis).
 
 DEMAND_FORECAST_HOURS_SQL = """

@@ -27,6 +27,7 @@ from ridelens.sources.tables import as_tables
 SURGE_FEATURES = TRAINING_SET_COLUMNS["surge_training_set"][:-1]
 ETA_FEATURES = TRAINING_SET_COLUMNS["eta_training_set"][:-1]
 DEMAND_FEATURES = TRAINING_SET_COLUMNS["demand_training_set"][:-1]
+REVENUE_FEATURES = ["avg_price", "avg_distance", "ride_count", "day_of_week", "hour_of_day"]
 
 
 def positive_probability(col: str) -> Column:
@@ -113,6 +114,23 @@ def demand_model_train(spark, source, as_of=T.AS_OF, test_share: float = 0.15) -
     return pred
 
 
+def revenue_model_train(spark, source, as_of=T.AS_OF, days: int = 30) -> DataFrame:
+    """Boosted-tree regressor of a day and hour's revenue; an hour without known distances counts as distance 0."""
+    from ridelens.plans.kpis import revenue_day_dow_hour
+    hours = revenue_day_dow_hour(spark, source, as_of, days).where(F.col("total_revenue") >= 0).na.fill(
+        0.0, ["avg_distance"])
+    hours = require_ok(hours, REVENUE_FEATURES + ["total_revenue"], "revenue_day_dow_hour")
+    # At most 24 rows per day, whatever the number of rides: one partition saves a task per tree level.
+    sp = materialize(plain_split(hours.withColumn("slot", F.concat_ws(" ", "day", "hour_of_day")), "slot").coalesce(1))
+    model = _fit_gbt(sp.where(F.col("split") == "train"), REVENUE_FEATURES, "total_revenue", maxIter=300, maxDepth=6,
+                     stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8")
+    model.write().overwrite().save(registry.model_path(spark, "revenue"))
+    pred = model.transform(sp.where(F.col("split") == "test")).select(
+        "day", "hour_of_day", "prediction", F.col("total_revenue").alias("actual"))
+    registry.log_metrics(spark, "revenue", long_metrics(regression_summary(pred)), as_of)
+    return pred
+
+
 def _balanced_weights(df: DataFrame, label: str) -> DataFrame:
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
     tot = counts.agg(F.sum("__n").alias("__tot"), F.count(F.lit(1)).alias("__k"))

@@ -154,3 +154,35 @@ def test_assembled_dashboard_holds_every_alert_and_a_place_per_zone(spark, mid_d
     assert sum(r.section == "alerts" for r in rows) == detectors.unified_alert_feed(spark, mid_dir).count()
     places = [r.details for r in rows if r.section == "surge"]
     assert len({p[p.index('"lat"'):] for p in places if '"lat"' in p}) > 1
+
+
+def test_a_detector_that_fails_while_running_does_not_stop_the_alert_run(spark, mid_dir, monkeypatch):
+    others = sum(d(spark, mid_dir).count() for d in (detectors.payment_spike_alerts, detectors.rating_drift_alerts))
+    broken = spark.range(1).select(
+        F.lit("SURGE_MISMATCH").alias("alert_type"), F.lit("HIGH").alias("severity"), F.lit("r").alias("affected_entity"),
+        F.expr("CAST(concat('not a number ', id) AS DOUBLE)").alias("score"),  # fails while running
+        F.lit(2.0).alias("actual_ratio"), F.lit(1.0).alias("surge_multiplier"))
+    monkeypatch.setattr(detectors, "surge_mismatch_alerts", lambda *a: broken)
+    folder = os.path.join(tempfile.mkdtemp(prefix="deliveries-"), "rows")
+    row = alerts.detect_and_alert_run(spark, mid_dir, deliveries=folder).first()
+    assert row.processed == others > 0
+    assert row.processed == row.sent + row.throttled + row.no_rule
+    stored = spark.read.parquet(folder)
+    assert stored.select("alert_type", "affected_entity").distinct().count() == row.sent
+
+
+def test_revenue_backtest_sets_each_forecast_beside_the_revenue_of_its_day(spark, mid_dir):
+    from ridelens.plans import forecast
+    rows = forecast.revenue_forecast_backtest(spark, mid_dir).collect()
+    assert len(rows) == 28
+    _, days = duck_rows(mid_dir, """
+        SELECT CAST(timezone('Africa/Tunis', completed_at) AS DATE), round(CAST(sum(price_final) AS DOUBLE), 2)
+        FROM rides WHERE status = 'COMPLETED' AND price_final >= 0 GROUP BY 1""")
+    revenue = dict(days)
+    for r in rows:
+        assert math.isclose(r.actual_revenue, revenue.get(r.forecast_date, 0.0), abs_tol=0.01)
+        assert r.forecast_date >= r.origin.date()
+    origin = min(r.origin for r in rows)
+    alone = forecast.revenue_forecast_days(spark, mid_dir, origin).collect()
+    assert {(r.forecast_date, r.predicted_revenue) for r in rows if r.origin == origin} == \
+        {(r.forecast_date, r.predicted_revenue) for r in alone}

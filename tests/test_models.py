@@ -87,6 +87,16 @@ def test_demand_model_beats_the_mean_baseline(spark, mid_dir):
     assert mae <= 0.9 * _mean_baseline_mae(train, pred["actual"])
 
 
+def test_revenue_model_beats_half_the_mean_baseline(spark, mid_dir):
+    from ridelens.plans.kpis import revenue_day_dow_hour
+    pred = models.revenue_model_train(spark, mid_dir).toPandas()
+    hours = revenue_day_dow_hour(spark, mid_dir).where("total_revenue >= 0").toPandas()
+    train = hours.merge(pred[["day", "hour_of_day"]], how="left", indicator=True).query("_merge == 'left_only'")
+    assert 0.12 <= len(pred) / len(hours) <= 0.28
+    assert (pred["prediction"] - pred["actual"]).abs().mean() <= \
+        0.5 * _mean_baseline_mae(train["total_revenue"], pred["actual"])
+
+
 def test_isolation_forest_flags_the_contamination_share(spark, mid_dir):
     out = iforest.fraud_isolation_forest(spark, mid_dir).toPandas()
     c = max(out["is_fraud"].mean(), 0.005)
