@@ -157,14 +157,16 @@ def test_assembled_dashboard_holds_every_alert_and_a_place_per_zone(spark, mid_d
 
 
 def test_a_detector_that_fails_while_running_does_not_stop_the_alert_run(spark, mid_dir, monkeypatch):
-    others = sum(d(spark, mid_dir).count() for d in (detectors.payment_spike_alerts, detectors.rating_drift_alerts))
+    as_of = "2025-08-27T08:00:00+00:00"  # a busy hour
+    others = sum(d(spark, mid_dir, as_of).count() for d in (detectors.payment_spike_alerts,
+                                                            detectors.surge_mismatch_alerts))
     broken = spark.range(1).select(
-        F.lit("SURGE_MISMATCH").alias("alert_type"), F.lit("HIGH").alias("severity"), F.lit("r").alias("affected_entity"),
+        F.lit("RATING_DRIFT").alias("alert_type"), F.lit("HIGH").alias("severity"), F.lit("r").alias("affected_entity"),
         F.expr("CAST(concat('not a number ', id) AS DOUBLE)").alias("score"),  # fails while running
-        F.lit(2.0).alias("actual_ratio"), F.lit(1.0).alias("surge_multiplier"))
-    monkeypatch.setattr(detectors, "surge_mismatch_alerts", lambda *a: broken)
+        F.lit(2.0).alias("recent_avg"), F.lit(5).alias("recent_count"), F.lit(4.0).alias("historical_avg"))
+    monkeypatch.setattr(detectors, "rating_drift_alerts", lambda *a: broken)
     folder = os.path.join(tempfile.mkdtemp(prefix="deliveries-"), "rows")
-    row = alerts.detect_and_alert_run(spark, mid_dir, deliveries=folder).first()
+    row = alerts.detect_and_alert_run(spark, mid_dir, as_of, deliveries=folder).first()
     assert row.processed == others > 0
     assert row.processed == row.sent + row.throttled + row.no_rule
     stored = spark.read.parquet(folder)
