@@ -8,11 +8,19 @@ by chance, estimates the similarity of a candidate pair, and pairs that could re
 the threshold are confirmed on their full sets.
 
 Copies: texts with equal sets form one class and take part once. In each band bucket a
-class is compared with the bucket's leader only, at first the class with the smallest set, so the
-pairs grow with the number of texts and not with the square of a group. Classes that are
+class is first compared with the bucket's leader only, the class with the smallest set, so
+large groups of near copies are joined without listing their pairs. Classes that are
 still apart although they share a bucket meet again in finer buckets, which ask for
-agreement in two bands and then in four, each with a leader of its own. A link is missed
-only if its two texts never meet in a bucket whose leader is linked with both.
+agreement in two bands and then in four, each with a leader of its own.
+
+What is left needs no comparison of all with all either. Let x and y be linked, and
+share no shingle outside the leader c of a band bucket that holds both. As c is no larger
+than y, x has at least as much in common with c as with y, so x is linked with c, and so
+is y: they are joined already. Hence only classes of different groups that share a shingle
+outside their leader are compared. In the order "outside c first, then by hash", the first
+shingle that two linked sets share stands among the first (1 - threshold) * size + 1 of
+both, so these few serve as keys. No link between groups is lost this way, whatever a
+bucket's size.
 
 Defined cases: a null text, or one without words, has an empty set and links with
 nothing. A text with fewer words than a shingle is one shingle. Repeated rows and rows
@@ -28,7 +36,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from ridelens.llm.components import connected_components
 from ridelens.llm.text import words_of
@@ -181,6 +189,21 @@ def _with_sets(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     return pairs
 
 
+def _keys_outside(percent: int):
+    @F.pandas_udf(ArrayType(LongType()))
+    def keys(leader: pd.Series, own: pd.Series) -> pd.Series:
+        """The shingles outside the leader by which two linked sets find each other, mixed with the leader's own."""
+        found = []
+        for c, x in zip(leader, own):
+            c, x = np.frombuffer(c, np.uint64), np.frombuffer(x, np.uint64)
+            first = len(x) - -(-len(x) * percent // 100) + 1
+            outside = np.setdiff1d(x, c, assume_unique=True)[:first]
+            found.append(_mix(outside ^ _mix(c.sum(dtype=np.uint64, keepdims=True))).view(np.int64))
+        return pd.Series(found, index=own.index, dtype=object)
+
+    return keys
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Groups of texts that are linked by a similarity of ``percent`` or more, directly or through others.
@@ -227,6 +250,7 @@ def _links(classes: DataFrame, rows: DataFrame, words: int, percent: int) -> Dat
         return materialize(common.where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent).select("a", "b"))
 
     rows_left, links = classes.select("node", F.col("n_shingles").alias("n"), "bands", F.col("node").alias("group")), None
+    met = None
     for agreeing in FINER:
         keys = [F.xxhash64(F.lit(i), F.lit(len(far)), *(F.get("bands", F.lit((i + d) % BANDS)) for d in far)) for far in agreeing for i in range(BANDS)]
         buckets = rows_left.select(F.explode(F.array(*keys)).alias("key"), "node", "n", "group")
@@ -234,12 +258,31 @@ def _links(classes: DataFrame, rows: DataFrame, words: int, percent: int) -> Dat
         turn = F.col("n") if links is None else F.xxhash64("key", "node")
         first = F.min(F.struct(turn.alias("turn"), "node", "group")).alias("first")
         leaders = buckets.groupBy("key").agg(first, F.max("group").alias("last"), F.min("group").alias("least")).where("last != least").select("key", "first")
-        shared = materialize(buckets.join(leaders, "key").select("node", F.col("first.node").alias("a"), "group", F.col("first.group").alias("a_group")))
+        shared = materialize(buckets.join(leaders, "key").select("key", "node", F.col("first.node").alias("a"), "group", F.col("first.group").alias("a_group")))
+        met = shared.select("key", "node", "a") if links is None else met
         found = judged(shared.where("group != a_group").select("a", F.col("node").alias("b")).distinct())
         links = found if links is None else links.union(found)
         groups = connected_components(links)
+        if agreeing is FINER[-1]:
+            break
         # Those that share a bucket with another group go on, and those of their group with them.
         group = F.coalesce("component", "node").alias("group")
         ends = [shared.select(F.col(k).alias("node")).distinct().join(groups, "node", "left").select("node", group) for k in ("node", "a")]
         rows_left = materialize(classes.select("node", F.col("n_shingles").alias("n"), "bands").join(ends[0].union(ends[1]).distinct(), "node"))
-    return links
+    return links.union(judged(_pairs_apart(met, groups, signs.select("node", "n"), rows, words, percent)))
+
+
+def _pairs_apart(met: DataFrame, groups: DataFrame, sizes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a band bucket and a shingle outside its leader.
+
+    ``met`` has (key, node, a): the members of each band bucket and its leader.
+    """
+    grouped = met.where("node != a").join(groups, "node", "left").select("key", "a", "node", F.xxhash64(F.coalesce("component", "node")).alias("group"))
+    apart = grouped.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
+    left = materialize(grouped.join(apart, "key").select("a", F.col("node").alias("b"), "group").distinct())
+    keyed = materialize(_with_sets(left, rows, words).select(F.explode(_keys_outside(percent)("a_set", "b_set")).alias("key"), F.col("b").alias("node"), "group"))
+    several = keyed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
+    keyed = materialize(keyed.join(several, "key").join(sizes, "node"))
+    x, y = keyed.alias("x"), keyed.alias("y")
+    close = F.expr(f"x.key = y.key and x.group < y.group and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}")
+    return x.join(y, close).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
