@@ -57,10 +57,11 @@ class KMeansTree:
 
     def _grow(self, x: np.ndarray, leaves: int):
         k = min(BRANCHES, leaves, len(x))
-        if k < 2:
+        if k > 1:
+            centres, nearest = _kmeans(x, k, self._rng)
+        if k < 2 or (nearest == nearest[0]).all():  # nothing to split, as among copies of one vector
             self.leaves += 1
             return self.leaves - 1
-        centres, nearest = _kmeans(x, k, self._rng)
         return centres, [self._grow(x[nearest == j], round(leaves * (nearest == j).mean())) for j in range(k)]
 
     def leaf_of(self, x: np.ndarray) -> np.ndarray:

@@ -65,6 +65,15 @@ def test_neighbours_reach_recall_and_order(vectors):
     assert hits >= 0.9 * 450 and {r.query_id for r in found} == set(range(0, 900, 20))
 
 
+def test_neighbours_among_many_exact_copies(spark):
+    x = np.random.default_rng(6).standard_normal((3000, 8))
+    x[::3] = x[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("id") % 100 == 0, k=10).collect()
+    assert len(found) == 300
+    assert all(r.score == 0 and r.vec_id % 3 == 0 for r in found if r.query_id % 3 == 0)
+
+
 def test_links_match_all_pairs(vectors):
     x, table = vectors
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
