@@ -3,8 +3,10 @@
 Markup is stripped so that every block element becomes one line. Menus, footers, adverts,
 forms, comments and the like, told by their element or class, and lines made of links
 become lines without weight. Text lengths are then summed over a sliding window of lines:
-where the sum surges the main text begins, where it dives for the last time it ends, and
-the weighted lines between are kept.
+where the sum surges the main text begins, and where it dives for the last time it ends.
+Short lines next to it, such as a heading, belong to it too: up to the edge of the article
+element, or without one up to the next line that has no weight. All weighted lines in this
+range are kept.
 
 Pages may be cut off or badly nested. A page whose lines are all short keeps every
 weighted line; null and empty pages, and pages without text, give an empty string.
@@ -44,17 +46,21 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return not _MARKED.isdisjoint(re.split(r"[^a-z0-9]+", names))
 
 
-def lines_of(page: str) -> list[tuple[str, int]]:
-    """The page's lines in order, each with its weight: characters outside links, 0 for what isn't main text."""
-    lines: list[tuple[str, int]] = []
+def lines_of(page: str) -> list[tuple[str, int, tuple[int, bool]]]:
+    """The page's lines in order, each with its weight and section.
+
+    The weight counts characters outside links and is 0 for what isn't main text. The section
+    is a number that changes at each edge of an article, and whether the line is in one.
+    """
+    lines: list[tuple[str, int, tuple[int, bool]]] = []
     parts: list[str] = []
-    linked, aside, depth, in_link, article = 0, None, 0, False, 0
+    linked, aside, depth, in_link, article, section = 0, None, 0, False, 0, 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, 0 if aside else max(len(text) - linked, 0)))
+            lines.append((text, 0 if aside else max(len(text) - linked, 0), (section, article > 0)))
         parts.clear()
         linked = 0
 
@@ -75,6 +81,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
             end_line()
         if tag in ("article", "main"):
             article += -1 if closing else 1
+            section += 1
         if tag in _VOID:
             continue
         if aside:
@@ -95,13 +102,23 @@ def lines_of(page: str) -> list[tuple[str, int]]:
 def main_text(page: str | None) -> str:
     """The main text of one page, its blocks joined by an empty line."""
     lines = lines_of(page or "")
-    weights = [w for _, w in lines]
+    weights = [w for _, w, _ in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
-    surge = min(SURGE, max(sums, default=0))
-    high = [i for i, s in enumerate(sums) if s >= surge]
-    if not high or not surge:
-        return ""
-    return "\n\n".join(text for text, weight in lines[high[0]:high[-1] + WINDOW] if weight)
+    high = [i for i, s in enumerate(sums) if s >= SURGE]
+    first, last = 0, len(lines) - 1
+    if high:
+        first = next(i for i in range(high[0], len(lines)) if weights[i])
+        last = next(i for i in range(min(high[-1] + WINDOW, len(lines)) - 1, -1, -1) if weights[i])
+
+        def goes_on(i: int, edge: int) -> bool:
+            section = lines[edge][2]
+            return 0 <= i < len(lines) and lines[i][2] == section and (section[1] or weights[i] > 0)
+
+        while goes_on(first - 1, first):
+            first -= 1
+        while goes_on(last + 1, last):
+            last += 1
+    return "\n\n".join(text for text, weight, _ in lines[first:last + 1] if weight)
 
 
 def extract_text(page: Column) -> Column:

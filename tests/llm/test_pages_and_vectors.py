@@ -25,6 +25,15 @@ def test_main_text_leaves_out_the_frame():
     assert main_text("<p>Short.") == "Short."
 
 
+def test_short_blocks_at_the_edges_belong_to_the_main_text():
+    short, body = ["A heading", "By someone", "In spring"], "A paragraph that is long enough to make a surge on its own, as most are."
+    blocks = [*short, body, *short]
+    inner = "".join(f"<p>{b}</p>" for b in blocks)
+    assert main_text(f"<p>Outside</p><article>{inner}</article><p>Outside</p>") == "\n\n".join(blocks)
+    assert main_text(f"<p>Outside</p><nav>Menu</nav>{inner}<footer>Us</footer><p>Outside</p>") == "\n\n".join(blocks)
+    assert main_text("".join(f"<p>{i}</p>" for i in range(9))) == "\n\n".join(map(str, range(9)))
+
+
 def test_pages_of_any_kind_give_text(spark):
     rows = [(1, None), (2, ""), (3, "<" * 20_000), (4, "<p>" + "long " * 100_000)]
     found = spark.createDataFrame(rows, "page_id long, html string").select("page_id", extract_text(F.col("html")).alias("t")).collect()
