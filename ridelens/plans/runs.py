@@ -177,14 +177,15 @@ def promotion_gate(spark, source, run_id: str | None = None, threshold_set: str
 
 def run_comparison_report(spark, source, run_ids: list[str] | None = None,
                           metrics: list[str] | None = None) -> DataFrame:
-    """Chosen runs side by side, one column per metric, flagged when they are their model's newest."""
+    """Chosen runs side by side, one column per metric, flagged when they are their model's newest.
+
+    Without ``metrics`` there is a column for every metric that any of the runs has.
+    """
     runs = runs_table(spark, source)
     if run_ids:
         runs = runs.where(F.col("run_id").isin(run_ids))
-    metrics = metrics or ["n", "mae", "rmse", "r2", "mape", "accuracy", "precision", "recall", "f1", "auc_roc",
-                          "anomaly_rate", "cv_accuracy", "cv_auc_roc"]
-    wide = (runs.where(F.col("metric").isin(metrics))
-            .groupBy("run_id", "run_name", "model", "start_time").pivot("metric", metrics).agg(F.first("value")))
+    metrics = metrics or sorted(r["metric"] for r in runs.select("metric").distinct().collect())
+    wide = runs.groupBy("run_id", "run_name", "model", "start_time").pivot("metric", metrics).agg(F.first("value"))
     latest = latest_run_metrics(runs).select("model", "run_id").distinct().withColumn("is_latest", F.lit(True))
     return wide.join(latest, ["model", "run_id"], "left").withColumn(
         "is_latest", F.coalesce(F.col("is_latest"), F.lit(False)))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ridelens.plans.churn import churn_training_set
@@ -130,3 +131,13 @@ def test_positive_probability_of_a_model_that_only_saw_label_zero_is_zero(spark)
                              RandomForestClassifier(labelCol="label", numTrees=3, seed=1)]).fit(df)
     got = model.transform(df).select(models.positive_probability("probability").alias("p")).collect()
     assert all(r.p == 0.0 for r in got)
+
+
+def test_run_report_has_every_run_and_metric(spark, small_dir):
+    from ridelens.plans import runs
+    from ridelens.plans.ml import registry
+    rid = registry.log_metrics(spark, "dispatch_policy", registry.metrics_frame(spark, {"dispatch_accuracy": 0.75}), "2024-01-01", "report")
+    every = {(r.run_id, r.metric): r.value for r in runs.runs_table(spark, small_dir).collect()}
+    report = {r.run_id: r for r in runs.run_comparison_report(spark, small_dir).collect()}
+    assert report[rid].dispatch_accuracy == 0.75
+    assert all(report[run][metric] == pytest.approx(value) for (run, metric), value in every.items())
