@@ -107,7 +107,8 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, text: str = "text", leas
     terms = F.explode(F.array_distinct(F.concat("near.before", "near.after"))).alias("term")
     both = (seen.join(recurring, "entity").select("entity", "text_hash", terms).where(F.col("term").rlike(r"\p{L}{3}") & ~F.col("term").contains("@"))
             .distinct().groupBy("entity", "term").count().where(F.col("count") >= texts))
-    words = docs.select(F.explode(F.array_distinct(F.split(lower_ascii(F.col(text)), SPACES))).alias("word"))
+    once = docs.select(F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text")).dropDuplicates(["text_hash"])
+    words = once.select(F.explode(F.array_distinct(F.split(lower_ascii(F.col("text")), SPACES))).alias("word"))
     uses = words.groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("texts"))
     return (both.withColumn("word", F.xxhash64("term")).join(uses, "word")
             .where(F.col("count") >= least * F.col("texts")).select("term", "word").distinct())
