@@ -1,9 +1,9 @@
 """Personal data in texts: patterns, and terms that give a protected person away.
 
 Addresses, IP numbers, card and phone numbers are found by pattern and check. A value
-that recurs in the corpus is a protected entity. Words near it may reveal it just as
+that recurs in the corpus is a protected entity. Words in its texts may reveal it just as
 well: if most texts that use a word belong to one entity, knowing the word tells who is
-meant. The corpus gives the estimate, P(entity | term) = texts with both / texts with the
+meant, wherever in the text it stands. The corpus gives the estimate, P(entity | term) = texts with both / texts with the
 term, and terms at or above a disclosure threshold are marked wherever they occur.
 
 Copies of one text would make all their rare words look revealing. An entity therefore
@@ -32,7 +32,7 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 TERM = "term"
 SPACES = r"[\x20\x09-\x0D]+"
-#: Characters around an entity in which terms are looked for.
+#: Characters before an entity whose words tell copied texts from others.
 NEAR = 80
 #: Rows up to which a list of terms or hits is sent to all tasks; beyond it, it is joined by shuffling.
 SMALL = 100_000
@@ -98,17 +98,18 @@ def _sized(rows: DataFrame) -> DataFrame:
 def disclosing_terms(found: DataFrame, docs: DataFrame, text: str = "text", least: float = 0.5, texts: int = 3) -> DataFrame:
     """Terms that reveal an entity with probability ``least`` or more, seen with it in ``texts`` texts or more.
 
-    ``found`` has (text_hash, spans, near): the spans of each text and the words around them.
+    ``found`` has (text_hash, spans, before): the spans of each text and the words that lead up to them.
     """
-    seen = found.select("text_hash", F.explode(F.arrays_zip("spans", "near")).alias("s")).select(
-        "text_hash", F.concat_ws(":", "s.spans.kind", F.lower("s.spans.value")).alias("entity"), "s.near")
-    recurring = (seen.groupBy("entity", F.col("near.before").alias("before")).count()
+    seen = found.select("text_hash", F.explode(F.arrays_zip("spans", "before")).alias("s")).select(
+        "text_hash", F.concat_ws(":", "s.spans.kind", F.lower("s.spans.value")).alias("entity"), "s.before")
+    recurring = (seen.groupBy("entity", "before").count()
                  .groupBy("entity").count().where(F.col("count") >= texts).select("entity"))
-    terms = F.explode(F.array_distinct(F.concat("near.before", "near.after"))).alias("term")
-    both = (seen.join(recurring, "entity").select("entity", "text_hash", terms).where(F.col("term").rlike(r"\p{L}{3}") & ~F.col("term").contains("@"))
-            .distinct().groupBy("entity", "term").count().where(F.col("count") >= texts))
     once = docs.select(F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text")).dropDuplicates(["text_hash"])
-    words = once.select(F.explode(F.array_distinct(F.split(lower_ascii(F.col("text")), SPACES))).alias("word"))
+    terms = F.explode(F.array_distinct(F.split(lower_ascii(F.col("text")), SPACES)))
+    holders = seen.join(recurring, "entity").select("entity", "text_hash").distinct()
+    both = (once.join(_sized(holders), "text_hash").select("entity", terms.alias("term")).where(F.col("term").rlike(r"\p{L}{3}") & ~F.col("term").contains("@"))
+            .groupBy("entity", "term").count().where(F.col("count") >= texts))
+    words = once.select(terms.alias("word"))
     uses = words.groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("texts"))
     return (both.withColumn("word", F.xxhash64("term")).join(uses, "word")
             .where(F.col("count") >= least * F.col("texts")).select("term", "word").distinct())
@@ -129,22 +130,18 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """One row per row of ``docs``: the key, ``text_hash``, ``spans`` by pattern and ``terms`` by disclosure."""
     value = F.coalesce(F.col(text), F.lit(""))
 
-    def near(s: Column) -> Column:
-        before = F.substring(value, F.greatest(s["start"] - NEAR, F.lit(0)) + 1, F.least(s["start"], F.lit(NEAR)))
-        after = F.substring(value, s["end"] + 1, F.lit(NEAR))
-        words = [F.filter(F.split(lower_ascii(part), SPACES), lambda w: w != "") for part in (before, after)]
-        # The outermost word may be cut, unless the text itself begins or ends there.
-        first = F.when(s["start"] > NEAR, 2).otherwise(1)
-        last = F.size(words[1]) - F.when(F.length(value) > s["end"] + NEAR, 1).otherwise(0)
-        return F.struct(F.slice(words[0], first, F.lit(NEAR)).alias("before"), F.slice(words[1], F.lit(1), F.greatest(last, F.lit(0))).alias("after"))
+    def before(s: Column) -> Column:
+        part = F.substring(value, F.greatest(s["start"] - NEAR, F.lit(0)) + 1, F.least(s["start"], F.lit(NEAR)))
+        # The first word may be cut, unless the text itself begins there.
+        return F.slice(F.filter(F.split(lower_ascii(part), SPACES), lambda w: w != ""), F.when(s["start"] > NEAR, 2).otherwise(1), F.lit(NEAR))
 
     spans = docs.select(F.col(key), F.xxhash64(F.col(text)).alias("text_hash"), value.alias("_text"), personal_spans(value).alias("spans"))
     value = F.col("_text")
-    found = materialize(spans.select(key, "text_hash", "spans", F.transform("spans", near).alias("near")))
+    found = materialize(spans.select(key, "text_hash", "spans", F.transform("spans", before).alias("before")))
     with_any = found.where(F.size("spans") > 0).dropDuplicates(["text_hash"])
     terms = term_spans(docs, disclosing_terms(with_any, docs, text), text)
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
-    return found.drop("near").join(_sized(terms), "text_hash", "left").withColumn("terms", F.coalesce("terms", none))
+    return found.drop("before").join(_sized(terms), "text_hash", "left").withColumn("terms", F.coalesce("terms", none))
 
 
 def joined_spans(spans: Column) -> Column:
