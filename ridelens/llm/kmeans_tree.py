@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector is then filed in a leaf. A
 walks the tree best bin first: a priority queue hands out the closest branch not yet
 opened, so leaves come in order of promise. How many leaves each query visits is
 calibrated: for some queries the true neighbours are found among all vectors, and visits
-are widened until these queries would have met the wanted share of them.
+are widened until these queries would have met the wanted share of them. A query whose
+leaves hold too few vectors goes on until it has enough.
 
 Each (leaf, query) visit is computed where the leaf's vectors are. Leaves with many
 vectors or visitors are cut into parts, so a dense leaf doesn't land in one task.
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -92,6 +92,17 @@ class KMeansTree:
                 heapq.heappush(queue, (float(distance), order, child))
 
 
+def _leaves_to_visit(tree: KMeansTree, query: np.ndarray, visits: int, sizes: dict[int, int], rows: int) -> list[int]:
+    """The most promising leaves: at least ``visits``, and more until they hold ``rows`` vectors."""
+    leaves, held = [], 0
+    for leaf in tree.by_promise(query):
+        if len(leaves) >= visits and held >= rows:
+            break
+        leaves.append(leaf)
+        held += sizes.get(leaf, 0)
+    return leaves
+
+
 def closest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """The k nearest rows of each query, itself left out, as (query_id, vec_id, score)."""
     found = []
@@ -147,12 +158,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
     filed = materialize(rows.mapInPandas(file, "id long, v array<double>, leaf long"))
     queries = rows.where(is_query)
     visits = _calibrated_visits(tree, filed, queries, k, recall)
+    sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.iloc[i:i + 256]
-                yield part.assign(leaf=[list(islice(tree.by_promise(v), visits)) for v in matrix(part["v"])]).explode("leaf").astype({"leaf": "int64"})
+                yield part.assign(leaf=[_leaves_to_visit(tree, v, visits, sizes, k + 1) for v in matrix(part["v"])]).explode("leaf").astype({"leaf": "int64"})
 
     visiting = queries.mapInPandas(visit, "id long, v array<double>, leaf long")
     parts = (filed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("row_parts"))

@@ -83,6 +83,16 @@ def test_neighbours_among_many_exact_copies(spark):
     assert all(r.score == 0 and r.vec_id % 3 == 0 for r in found if r.query_id % 3 == 0)
 
 
+def test_a_query_in_a_small_cluster_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(7)
+    x = 0.01 * rng.standard_normal((4000, 8))
+    x[:, 0] += np.arange(4000) % 4 * 100
+    x[:5, 1] += 10_000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, (F.col("id") % 10 == 0) | (F.col("id") < 5), k=10, recall=0.5).collect()
+    assert len(found) == 404 * 10
+
+
 def test_links_match_all_pairs(vectors):
     x, table = vectors
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
