@@ -7,20 +7,12 @@ become candidates. The share of equal registers, corrected for registers that ag
 by chance, estimates the similarity of a candidate pair, and pairs that could reach
 the threshold are confirmed on their full sets.
 
-Copies: texts with equal sets form one class and take part once. In each band bucket a
-class is first compared with the bucket's leader only, the class with the smallest set, so
-large groups of near copies are joined without listing their pairs. Classes that are
-still apart although they share a bucket meet again in finer buckets, which ask for
-agreement in two bands and then in four, each with a leader of its own.
-
-What is left needs no comparison of all with all either. Let x and y be linked, and
-share no shingle outside the leader c of a band bucket that holds both. As c is no larger
-than y, x has at least as much in common with c as with y, so x is linked with c, and so
-is y: they are joined already. Hence only classes of different groups that share a shingle
-outside their leader are compared. In the order "outside c first, then by hash", the first
-shingle that two linked sets share stands among the first (1 - threshold) * size + 1 of
-both, so these few serve as keys. No link between groups is lost this way, whatever a
-bucket's size.
+Copies: texts with equal sets form one class and take part once. Each band bucket has a
+leader, the class with the smallest set. Buckets with the same leader are compared inside
+one task, which returns one link per class and no pairs. What is too large for a task is
+cut into blocks: each is compared within itself and with the leader, then two by two.
+Classes joined to the leader are joined to each other, so two blocks compare only those
+that are apart from it with the rest.
 
 Defined cases: a null text, or one without words, has an empty set and links with
 nothing. A text with fewer words than a shingle is one shingle. Repeated rows and rows
@@ -33,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from ridelens.llm.components import connected_components
 from ridelens.llm.text import words_of
@@ -45,12 +37,12 @@ from ridelens.session import materialize
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-#: Bands that must agree in each round, as distances from the first.
-FINER = (((0,),), ((0, 1), (0, 2), (0, 5), (0, 7), (0, 11)), ((0, 1, 3, 7), (0, 2, 5, 11), (0, 4, 9, 14), (0, 6, 8, 13)))
 #: Standard errors that an estimate may lie below the threshold before a pair is given up.
 SLACK = 4.0
-#: Bits of the set of keys whose shingles are needed again; its size doesn't depend on the input.
-FILTER_BITS = 1 << 22
+#: Shingles compared inside one task; each text counts as TEXT_WEIGHT more, which bounds their number.
+TASK_SHINGLES, TEXT_WEIGHT = 1 << 21, 1 << 10
+#: Different shingles whose holders are multiplied at once.
+CHUNK = 4096
 
 _seeds = np.random.default_rng(20).integers(1, 2**63, size=(2, REGISTERS), dtype=np.uint64)
 _XOR, _ODD = _seeds[0], _seeds[1] * np.uint64(2) + np.uint64(1)
@@ -121,87 +113,76 @@ def _signatures(size: int):
     return sign
 
 
-@F.pandas_udf(DoubleType())
-def estimated_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Jaccard similarity estimated from two texts' registers.
+def estimated_similarity(registers: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of all pairs of rows, estimated from their registers.
 
     Different smallest hashes agree in a register when zeros and mantissa agree by
     chance, at most about 2 ** -MANTISSA_BITS of the time; that share is taken off.
     """
-    if a.empty:
-        return pd.Series([], dtype="float64")
-    x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS) for s in (a, b))
-    chance = 2.0 ** -MANTISSA_BITS
-    return pd.Series(((x == y).mean(axis=1) - chance) / (1 - chance), index=a.index)
-
-
-@F.pandas_udf(LongType())
-def _common(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Number of shingles that two stored sets share."""
-    sizes = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in zip(a, b)]
-    return pd.Series(sizes, index=a.index, dtype="int64")
-
-
-def _bit(ids: pd.Series) -> np.ndarray:
-    return (_mix(ids.to_numpy(np.int64).view(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
-def _needed_bits(ids: DataFrame) -> np.ndarray:
-    """A bit per hashed key: which rows' shingles are needed. Its size is fixed by FILTER_BITS."""
-    def to_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(FILTER_BITS, bool)
-        for batch in batches:
-            bits[_bit(batch["id"])] = True
-        words = np.packbits(bits).reshape(-1, 4096)
-        yield pd.DataFrame({"part": range(len(words)), "bits": [w.tobytes() for w in words]})
-
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        merged = np.bitwise_or.reduce([np.frombuffer(b, np.uint8) for b in group["bits"]])
-        return pd.DataFrame({"part": group["part"].iloc[:1], "bits": [merged.tobytes()]})
-
-    schema = "part int, bits binary"
-    parts = ids.coalesce(16).mapInPandas(to_bits, schema).groupBy("part").applyInPandas(merge, schema).collect()
-    bits = np.zeros((FILTER_BITS // 8 // 4096, 4096), np.uint8)
-    for row in parts:
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return np.unpackbits(bits.ravel()).astype(bool)
-
-
-def _stored_sets(nodes: DataFrame, rows: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) of the nodes given, and of a few others."""
-    needed = _needed_bits(nodes.select("node.id"))
-
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for batch in batches:
-            batch = batch[needed[_bit(batch["_id"])]]
-            yield pd.DataFrame({"id": batch["_id"], "hash": batch["_hash"], "shingles": [shingle_set(t, size, hashes).tobytes() for t in batch["_text"]]})
-
-    return (rows.where("_id is not null").mapInPandas(sets, "id long, hash long, shingles binary")
-            .select(F.struct("id", "hash").alias("node"), "shingles").dropDuplicates(["node"]))
-
-
-def _with_sets(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
-    """Pairs (a, b) with the full sets of both ends."""
-    full = _stored_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), rows, size)
-    for k in "ba":
-        pairs = pairs.join(full.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")), k)
-    return pairs
-
-
-def _keys_outside(percent: int):
-    @F.pandas_udf(ArrayType(LongType()))
-    def keys(leader: pd.Series, own: pd.Series) -> pd.Series:
-        """The shingles outside the leader by which two linked sets find each other, mixed with the leader's own."""
-        found = []
-        for c, x in zip(leader, own):
-            c, x = np.frombuffer(c, np.uint64), np.frombuffer(x, np.uint64)
-            first = len(x) - -(-len(x) * percent // 100) + 1
-            outside = np.setdiff1d(x, c, assume_unique=True)[:first]
-            found.append(_mix(outside ^ _mix(c.sum(dtype=np.uint64, keepdims=True))).view(np.int64))
-        return pd.Series(found, index=own.index, dtype=object)
+    equal = np.zeros((len(registers), len(registers)), np.uint8)
+    for column in registers.T:
+        equal += column[:, None] == column
+    chance = np.float32(2.0 ** -MANTISSA_BITS)
+    return (equal / np.float32(REGISTERS) - chance) / (1 - chance)
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each pair of sets shares."""
+    holder = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders[shingle] > 1
+    holder, shingle = holder[shared], (np.cumsum(holders > 1) - 1)[shingle[shared]]
+    order = np.argsort(shingle)
+    holder, shingle = holder[order], shingle[order]
+    common, different = np.zeros((len(sets), len(sets)), np.float32), int((holders > 1).sum())
+    for first in range(0, different, CHUNK):
+        part = slice(*np.searchsorted(shingle, [first, first + CHUNK]))
+        holds = np.zeros((len(sets), min(CHUNK, different - first)), np.float32)
+        holds[holder[part], shingle[part] - first] = 1
+        common += holds @ holds.T
+    return common.astype(np.int64)
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches, itself included."""
+    first = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        if first[start] >= 0:
+            continue
+        reached = np.array([start])
+        while len(reached):
+            first[reached] = start
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+    return first
+
+
+def _compare(percent: int, blocks_meet: bool):
+    least = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
 
-    return keys
+    def compare(group: pa.Table) -> pa.Table:
+        """Each class with the first one that it is linked to, directly or through others of the group."""
+        group = group.take(np.lexsort([group["hash"], group["id"], ~np.asarray(group["leads"])]))
+        n, signs = np.asarray(group["n"]), b"".join(group["registers"].to_pylist())
+        likely = estimated_similarity(np.frombuffer(signs, np.uint16).reshape(-1, REGISTERS)) >= least
+        likely &= np.minimum(n[:, None], n) * 100 >= np.maximum(n[:, None], n) * percent
+        if blocks_meet:
+            led, block = np.asarray(group["led"]), np.asarray(group["block"])
+            likely &= (block[:, None] != block) & ~(led[:, None] & led)
+        np.fill_diagonal(likely, False)
+        linked, some = np.zeros_like(likely), np.flatnonzero(likely.any(axis=0))
+        if len(some):
+            sets = [np.frombuffer(x, np.uint64) for x in group["shingles"].take(some).to_pylist()]
+            common, among = common_shingles(sets), np.ix_(some, some)
+            linked[among] = likely[among] & (common * 100 >= (n[some][:, None] + n[some] - common) * percent)
+        first = first_reached(linked)
+        ends = {"led": pa.array(first == 0), "to_id": group["id"].take(first), "to_hash": group["hash"].take(first)}
+        kept = group.select(["leader", "blocks", "block", "id", "hash", "leads"])
+        for name, column in ends.items():
+            kept = kept.append_column(name, column)
+        # A class without links matters only where other blocks follow.
+        return kept.filter(pa.array((first != np.arange(len(n))) | (np.asarray(group["blocks"]) > 1)))
+
+    return compare
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -230,59 +211,42 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                             percent: int = 80) -> DataFrame:
     """The documents left when one of each group stays; of repeated rows one stays too."""
-    kept = near_duplicates(docs, key, text, words, percent).where("kept").select(F.col(key).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    marked = docs.withColumn("_text_hash", F.xxhash64(F.col(text)))
-    left = marked.join(kept, (F.col("_text_hash") == F.col("_hash")) & F.col(key).eqNullSafe(F.col("_id")), "left_semi")
-    return left.dropDuplicates([key, "_text_hash"]).drop("_text_hash")
+    kept = near_duplicates(docs, key, text, words, percent).where("kept").select(F.col(key).alias("id"), "text_hash").distinct()
+    same = F.col(f"all.{key}").eqNullSafe(F.col("kept.id")) & (F.xxhash64(f"all.{text}") == F.col("kept.text_hash"))
+    return docs.alias("all").join(kept.alias("kept"), same, "left_semi").dropDuplicates([key, text])
 
 
-def _links(classes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that join the classes of each group."""
-    least = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
-    signs = classes.select("node", F.col("n_shingles").alias("n"), "registers")
-
-    def judged(pairs: DataFrame) -> DataFrame:
-        for k in "ba":
-            pairs = pairs.join(signs.select(F.col("node").alias(k), F.col("n").alias(f"{k}_n"), F.col("registers").alias(f"{k}_r")), k)
-        similar = pairs.where(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
-        likely = materialize(similar.where(estimated_similarity("a_r", "b_r") >= least).drop("a_r", "b_r"))
-        common = _with_sets(likely, rows, words).select("a", "b", "a_n", "b_n", _common("a_set", "b_set").alias("common"))
-        return materialize(common.where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent).select("a", "b"))
-
-    rows_left, links = classes.select("node", F.col("n_shingles").alias("n"), "bands", F.col("node").alias("group")), None
-    met = None
-    for agreeing in FINER:
-        keys = [F.xxhash64(F.lit(i), F.lit(len(far)), *(F.get("bands", F.lit((i + d) % BANDS)) for d in far)) for far in agreeing for i in range(BANDS)]
-        buckets = rows_left.select(F.explode(F.array(*keys)).alias("key"), "node", "n", "group")
-        # One leader for many buckets saves pairs at first; later, leaders drawn anew for each bucket reach more of a group.
-        turn = F.col("n") if links is None else F.xxhash64("key", "node")
-        first = F.min(F.struct(turn.alias("turn"), "node", "group")).alias("first")
-        leaders = buckets.groupBy("key").agg(first, F.max("group").alias("last"), F.min("group").alias("least")).where("last != least").select("key", "first")
-        shared = materialize(buckets.join(leaders, "key").select("key", "node", F.col("first.node").alias("a"), "group", F.col("first.group").alias("a_group")))
-        met = shared.select("key", "node", "a") if links is None else met
-        found = judged(shared.where("group != a_group").select("a", F.col("node").alias("b")).distinct())
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        if agreeing is FINER[-1]:
-            break
-        # Those that share a bucket with another group go on, and those of their group with them.
-        group = F.coalesce("component", "node").alias("group")
-        ends = [shared.select(F.col(k).alias("node")).distinct().join(groups, "node", "left").select("node", group) for k in ("node", "a")]
-        rows_left = materialize(classes.select("node", F.col("n_shingles").alias("n"), "bands").join(ends[0].union(ends[1]).distinct(), "node"))
-    return links.union(judged(_pairs_apart(met, groups, signs.select("node", "n"), rows, words, percent)))
-
-
-def _pairs_apart(met: DataFrame, groups: DataFrame, sizes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that share a band bucket and a shingle outside its leader.
-
-    ``met`` has (key, node, a): the members of each band bucket and its leader.
-    """
-    grouped = met.where("node != a").join(groups, "node", "left").select("key", "a", "node", F.xxhash64(F.coalesce("component", "node")).alias("group"))
-    apart = grouped.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
-    left = materialize(grouped.join(apart, "key").select("a", F.col("node").alias("b"), "group").distinct())
-    keyed = materialize(_with_sets(left, rows, words).select(F.explode(_keys_outside(percent)("a_set", "b_set")).alias("key"), F.col("b").alias("node"), "group"))
-    several = keyed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
-    keyed = materialize(keyed.join(several, "key").join(sizes, "node"))
-    x, y = keyed.alias("x"), keyed.alias("y")
-    close = F.expr(f"x.key = y.key and x.group < y.group and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}")
-    return x.join(y, close).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+def _links(classes: DataFrame, rows: DataFrame, words: int, percent: int, most: int = TASK_SHINGLES) -> DataFrame:
+    """Links (a, b) that join the classes of each group; a task compares about ``most`` shingles."""
+    sizes = classes.select("node", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("band", "value"))
+    buckets = sizes.select(F.xxhash64("band", "value").alias("key"), "node", "n")
+    first = buckets.groupBy("key").agg(F.min(F.struct("n", "node")).alias("first"), F.max("node").alias("last"), F.min("node").alias("least"))
+    leaders = first.where("last != least").select("key", F.col("first.node").alias("leader"))
+    members = materialize(buckets.join(leaders, "key").select("leader", "node", "n").distinct())
+
+    def add_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = _WordHashes()
+        for batch in batches:
+            yield batch.drop(columns="_text").assign(shingles=[shingle_set(t, words, hashes).tobytes() for t in batch["_text"]])
+
+    met = classes.join(members.select("node").distinct(), "node", "left_semi").select("node.id", "node.hash", "registers")
+    texts = rows.join(met, (F.col("_id") == F.col("id")) & (F.col("_hash") == F.col("hash"))).select("id", "hash", "registers", "_text")
+    sets = materialize(texts.mapInPandas(add_sets, "id long, hash long, registers binary, shingles binary").dropDuplicates(["id", "hash"]))
+
+    weight = F.sum(F.col("n") + TEXT_WEIGHT)
+    blocks = members.groupBy("leader").agg(F.ceil(weight / most).cast("int").alias("blocks"))
+    leads = F.col("node") == F.col("leader")
+    block = F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+    dealt = members.join(blocks, "leader").select(F.xxhash64("leader").alias("leader"), "node.*", "n", leads.alias("leads"), "blocks", F.explode(block).alias("block"))
+    found = "leader long, blocks int, block int, id long, hash long, leads boolean, led boolean, to_id long, to_hash long"
+    inside = materialize(dealt.join(sets, ["id", "hash"]).groupBy("leader", "block").applyInArrow(_compare(percent, False), found))
+    links = inside
+
+    cut = inside.where("blocks > 1 and not leads")
+    if not cut.isEmpty():
+        others = cut.groupBy("leader", F.col("block").alias("other")).agg(F.bool_or(~F.col("led")).alias("apart"))
+        pairs = cut.join(others, "leader").where("block != other and (apart or not led)").withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+        sized = pairs.drop("to_id", "to_hash", "other", "apart").join(members.select("node.*", "n").distinct(), ["id", "hash"]).join(sets, ["id", "hash"])
+        links = links.union(materialize(sized.groupBy("leader", "low", "high").applyInArrow(_compare(percent, True), found)))
+    ends = links.select(F.struct("id", "hash").alias("a"), F.struct(F.col("to_id").alias("id"), F.col("to_hash").alias("hash")).alias("b"))
+    return ends.where("a != b")
