@@ -220,8 +220,8 @@ def _links(classes: DataFrame, rows: DataFrame, words: int, percent: int, most:
     """Links (a, b) that join the classes of each group; a task compares about ``most`` shingles."""
     sizes = classes.select("node", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("band", "value"))
     buckets = sizes.select(F.xxhash64("band", "value").alias("key"), "node", "n")
-    first = buckets.groupBy("key").agg(F.min(F.struct("n", "node")).alias("first"), F.max("node").alias("last"), F.min("node").alias("least"))
-    leaders = first.where("last != least").select("key", F.col("first.node").alias("leader"))
+    first = buckets.groupBy("key").agg(F.min(F.struct("n", "node")).alias("first"), F.count("*").alias("held"))
+    leaders = first.where("held > 1").select("key", F.col("first.node").alias("leader"))
     members = materialize(buckets.join(leaders, "key").select("leader", "node", "n").distinct())
 
     def add_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
