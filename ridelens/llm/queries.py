@@ -6,19 +6,23 @@ returns one row per row of its table unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm import toxicity as tox
 from ridelens.llm.maxent import text_log_probability
 from ridelens.llm.minhash import near_duplicates
-from ridelens.llm import mixing
+from ridelens.llm import byte_pairs, merkle, mixing
 from ridelens.llm.collisions import linked_vectors
 from ridelens.llm.disclosure import KINDS, find_personal_data, joined_spans
 from ridelens.llm.kmeans_tree import nearest_neighbours
 from ridelens.llm.main_text import extract_text
 from ridelens.llm.packing import pack
-from ridelens.llm.text import in_fold, word_count
+from ridelens.llm.phrases import collocations
+from ridelens.llm.text import in_fold, lower_ascii, word_count
 from ridelens.llm.url_rules import ALLOW, BLOCK, judge_url
 
 #: Sites and sections that the crawl takes or leaves: verdict, host, path.
@@ -96,3 +100,37 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 7, 2)
     scored = text_log_probability(table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in the dataset's Merkle tree, and a check that the tree tells changed texts.
+
+    For every fifth document or so, picked by its key, the text is lower-cased before its
+    witness is followed to the root; such a row verifies only if that changed nothing.
+    """
+    def leaf(text):
+        return merkle.row_hash(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    changed = F.when(in_fold(F.col("doc_id"), 5, 0), leaf(lower_ascii(F.col("text")))).alias("changed")
+    placed = merkle.manifest(table(spark, folder, "documents"), F.col("source"), F.col("doc_id"), leaf(F.col("text")), F.col("doc_id"), changed)
+    proof = F.sha2(F.lower(F.array_join(F.transform("witness", F.hex), "")), 256)
+    reached = placed.withColumn("folded", merkle.folded(F.coalesce("changed", "leaf"), F.col("witness")))
+    digests = [F.lower(F.hex(c)).alias(c) for c in ("leaf", "subroot", "root")]
+    return reached.select("doc_id", *digests, proof.alias("proof_sha256"), F.lower(F.hex("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most strongly bound phrases of each language."""
+    return collocations(table(spark, folder, "documents"), most=2000)
+
+
+def byte_pair_ids(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document, and the text that they decode to, as counts and digests.
+
+    ``ranks`` is the path of a rank file; by default the multilingual one in the folder
+    named by the environment variable TOKENIZER_DIR.
+    """
+    content = Path(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).read_bytes()
+    encoded = table(spark, folder, "documents").select("doc_id", byte_pairs.encode(F.col("text"), content).alias("ids"))
+    back = encoded.withColumn("decoded", byte_pairs.decode(F.col("ids"), content))
+    return back.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
