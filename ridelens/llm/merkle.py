@@ -83,7 +83,7 @@ class Tree:
 
 
 def _build_block(group: pa.Table) -> pa.Table:
-    group = group.drop_columns("block").sort_by("at")
+    group = group.sort_by("at")
     tree = Tree(min(group["height"][0].as_py(), LEVELS))
     for digest in group["digest"].to_pylist():
         tree.append(digest)
@@ -93,25 +93,26 @@ def _build_block(group: pa.Table) -> pa.Table:
 
 
 def with_witnesses(nodes: DataFrame) -> DataFrame:
-    """Nodes (tree, at, height, digest, ...) with their witness and root; ``at`` counts from 0 in each tree."""
-    block = F.floor(F.col("at") / BLOCK).alias("block")
+    """Nodes (tree, at, block, height, digest, ...) with their witness and root; ``at`` counts from 0 in each tree."""
     schema = StructType([*nodes.schema, StructField("witness", ArrayType(BinaryType())), StructField("root", BinaryType())])
-    found = materialize(nodes.select("*", block).groupBy("tree", "block").applyInArrow(_build_block, schema))
-    tops = found.where(F.col("height") > LEVELS).select("tree", block.alias("at"), (F.col("height") - LEVELS).alias("height"), F.col("root").alias("digest")).distinct()
+    found = materialize(nodes.groupBy("tree", "block").applyInArrow(_build_block, schema))
+    tops = found.where(F.col("height") > LEVELS).select("tree", F.col("block").alias("at"), (F.col("height") - LEVELS).alias("height"), F.col("root").alias("digest"))
     if tops.isEmpty():
         return found
-    above = with_witnesses(tops).select("tree", F.col("at").alias("block"), F.col("witness").alias("more"), F.col("root").alias("top"))
+    above = with_witnesses(tops.distinct().withColumn("block", F.floor(F.col("at") / BLOCK)))
+    above = above.select("tree", F.col("at").alias("block"), F.col("witness").alias("more"), F.col("root").alias("top"))
     extended = F.when(F.col("more").isNull(), F.col("witness")).otherwise(F.concat("witness", "more"))
-    return found.select("*", block).join(above, ["tree", "block"], "left").select(
-        *nodes.columns, extended.alias("witness"), F.coalesce("top", "root").alias("root"))
+    return found.join(above, ["tree", "block"], "left").select(*nodes.columns, extended.alias("witness"), F.coalesce("top", "root").alias("root"))
 
 
 def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
-    """Leaves with ``at``, their place in their tree, and ``height``, the levels above them."""
-    placed = materialize(group_positions(leaves, order, ["tree"], out="at").withColumn("at", F.col("at") - 1))
-    steps = [F.when(F.col("last") >= FANOUT ** level, 1).otherwise(0) for level in range(15)]
-    heights = placed.groupBy("tree").agg(F.max("at").alias("last")).select("tree", reduce(Column.__add__, steps).alias("height"))
-    return placed.join(heights, "tree")
+    """Leaves with their place in their tree, its block, and ``height``, the levels above them."""
+    placed = group_positions(leaves, order, ["tree"], out="at").withColumn("at", F.col("at") - 1)
+    placed = materialize(placed.withColumn("block", F.floor(F.col("at") / BLOCK)))
+    height = reduce(Column.__add__, [F.when(F.col("last") >= FANOUT ** level, 1).otherwise(0) for level in range(15)])
+    # One row per block, not per tree, so that the rows of a large tree stay spread over many tasks.
+    heights = placed.groupBy("tree").agg(F.max("at").alias("last")).select("tree", height.alias("height"), F.explode(F.sequence(F.lit(0), F.floor(F.col("last") / BLOCK))).alias("block"))
+    return placed.join(heights, ["tree", "block"])
 
 
 def manifest(rows: DataFrame, group: Column, order: Column, leaf: Column, *kept: Column) -> DataFrame:
