@@ -47,7 +47,7 @@ def dispatch_policy_fitted_q(spark, source, as_of=T.AS_OF, iterations: int = 10,
         data = materialize(q1.withColumn(
             "target", F.col("reward") + gamma * F.when(F.col("done"), 0.0).otherwise(F.greatest("q0", "q1")))
             .drop("q0", "q1"))
-    model.write().overwrite().save(registry.model_path(spark, "route_optimizer"))
+    model.write().overwrite().save(registry.model_path(spark, "dispatch_policy"))
     s0 = _q(model, tr, "state", 0, "qs0")
     s1 = _q(model, s0, "state", 1, "qs1")
     greedy = s1.withColumn("greedy", F.when(F.col("qs1") > F.col("qs0"), 1).otherwise(0))
@@ -62,7 +62,7 @@ def dispatch_policy_fitted_q(spark, source, as_of=T.AS_OF, iterations: int = 10,
     parts = [summary(greedy, "overall"), summary(greedy.where(F.col("action") == 0), "logged_action_0"),
              summary(greedy.where(F.col("action") == 1), "logged_action_1")]
     out = reduce(DataFrame.unionByName, parts)
-    registry.log_metrics(spark, "route_optimizer",
+    registry.log_metrics(spark, "dispatch_policy",
                          out.where(F.col("scope") == "overall").select(F.lit("dispatch_accuracy").alias("metric"),
                                                                        F.col("accuracy").alias("value")), as_of)
     return out

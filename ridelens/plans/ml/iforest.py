@@ -12,14 +12,17 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
 from ridelens.operators.quantiles import column_quantiles
 from ridelens.plans.ml import registry
+from ridelens.plans.quality import TRAINING_SET_COLUMNS, require_ok
 from ridelens.session import materialize
 
+#: Name under which the forest is stored.
+FOREST = "fraud_isolation_forest"
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = ("tree_id int, node_id int, feature int, threshold double, left int, right int, "
                "size long, depth int")
@@ -72,11 +75,13 @@ def fit_forest(df: DataFrame, id_col: str, features: list[str], n_trees: int = 3
     n = df.count()
     psi = min(sample_size, n)
     q = 1.0 if n <= sample_size else min(1.0, 4.0 * sample_size / n)
-    key = F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(id_col).cast("string"))
-    unit = F.pmod(key, F.lit(1_000_000_000)) / 1e9
-    exploded = (df.select(id_col, *features)
-                .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-                .where(unit < q).withColumn("__k", key))
+
+    def key(tree: Column) -> Column:
+        return F.xxhash64(F.lit(seed), tree, F.col(id_col).cast("string"))
+
+    # Trees are chosen inside the row, so a row is copied only for the trees that sample it.
+    chosen = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: F.pmod(key(tree), F.lit(1_000_000_000)) / 1e9 < q)
+    exploded = df.select(id_col, *features, F.explode(chosen).alias("tree_id")).withColumn("__k", key(F.col("tree_id")))
     sample = (exploded.withColumn("__rn", F.row_number().over(Window.partitionBy("tree_id").orderBy("__k", id_col)))
               .where(F.col("__rn") <= psi).drop("__k", "__rn"))
     return sample.groupBy("tree_id").applyInPandas(_grow(features, seed), NODE_SCHEMA)
@@ -101,13 +106,12 @@ def _path_lengths(x: np.ndarray, tree: pd.DataFrame) -> np.ndarray:
     return depth[node] + adjust[node]
 
 
-def score_forest(df: DataFrame, id_col: str, features: list[str], forest: DataFrame,
-                 sample_size: int) -> DataFrame:
-    """``anomaly_score = 2^(-E[h(x)] / c(sample_size))`` for every row."""
+def score_forest(df: DataFrame, id_col: str, features: list[str], forest: DataFrame) -> DataFrame:
+    """``anomaly_score = 2^(-E[h(x)] / c(n))`` for every row, with the n rows that each tree was grown from."""
     nodes = forest.orderBy("tree_id", "node_id").toPandas()  # bounded: trees x (2·256 - 1) rows
     trees = [g.reset_index(drop=True) for _, g in nodes.groupby("tree_id")]
     bc = df.sparkSession.sparkContext.broadcast(trees)
-    cn = average_path(sample_size)
+    cn = average_path(int(nodes["size"].max())) if len(nodes) else 0.0
 
     def score(batches):
         forest_trees = bc.value
@@ -124,18 +128,19 @@ def score_forest(df: DataFrame, id_col: str, features: list[str], forest: DataFr
 
 def fraud_isolation_forest(spark, source, as_of=T.AS_OF, n_trees: int = 300, sample_size: int = 256,
                            seed: int = 42) -> DataFrame:
-    """Isolation-forest scores of the standardised fraud features; the top share is flagged."""
-    from ridelens.plans.fraud import FRAUD_TRAINING_FEATURES, fraud_training_set_weak_labels, standardize_population
-    ts = fraud_training_set_weak_labels(spark, source, as_of)
-    std = standardize_population(ts, FRAUD_TRAINING_FEATURES, ["ride_id", "is_fraud"])
-    std = materialize(std)
-    n = std.count()
-    forest = fit_forest(std, "ride_id", FRAUD_TRAINING_FEATURES, n_trees, sample_size, seed)
-    forest_path = registry.model_path(spark, "fraud_isolation_forest")
+    """Isolation-forest scores of the fraud features; the top share is flagged.
+
+    A tree splits a column somewhere between its smallest and largest value, so standardised
+    columns give the same forest. It is grown from plain ones and can score new rows as they are.
+    """
+    from ridelens.plans.fraud import FRAUD_TRAINING_FEATURES, fraud_training_set_weak_labels
+    name = "fraud_training_set_weak_labels"
+    rows = materialize(require_ok(fraud_training_set_weak_labels(spark, source, as_of), TRAINING_SET_COLUMNS[name], name))
+    forest = fit_forest(rows, "ride_id", FRAUD_TRAINING_FEATURES, n_trees, sample_size, seed)
+    forest_path = registry.model_path(spark, FOREST)
     forest.write.mode("overwrite").parquet(forest_path)
-    forest = spark.read.parquet(forest_path)
-    scores = score_forest(std, "ride_id", FRAUD_TRAINING_FEATURES, forest, min(sample_size, n))
-    scored = scores.join(std.select("ride_id", "is_fraud"), "ride_id")
+    scores = score_forest(rows, "ride_id", FRAUD_TRAINING_FEATURES, spark.read.parquet(forest_path))
+    scored = scores.join(rows.select("ride_id", "is_fraud"), "ride_id")
     # the quantile level must be a literal, so the contamination (one number) is read first
     c_val = scored.agg(F.greatest(F.avg("is_fraud"), F.lit(0.005)).alias("c")).first()["c"]
     t_row = column_quantiles(scored, {"threshold": ("anomaly_score", 1.0 - c_val)})

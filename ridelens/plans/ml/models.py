@@ -7,6 +7,8 @@ returns the held-out predictions as a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
+from ridelens.operators.quantiles import column_quantiles
 from ridelens.operators.ranking import global_positions
 from ridelens.plans.ml import registry
 from ridelens.plans.ml.smote import CHURN_FEATURES, oversample_minority
@@ -24,8 +27,11 @@ from ridelens.plans.quality import TRAINING_SET_COLUMNS, require_ok
 from ridelens.session import materialize
 from ridelens.sources.tables import as_tables
 
+log = logging.getLogger(__name__)
+
 SURGE_FEATURES = TRAINING_SET_COLUMNS["surge_training_set"][:-1]
 ETA_FEATURES = TRAINING_SET_COLUMNS["eta_training_set"][:-1]
+DISPATCH_FEATURES = TRAINING_SET_COLUMNS["dispatch_training_set"][:-1]
 DEMAND_FEATURES = TRAINING_SET_COLUMNS["demand_training_set"][:-1]
 REVENUE_FEATURES = ["avg_price", "avg_distance", "ride_count", "day_of_week", "hour_of_day"]
 
@@ -52,22 +58,30 @@ def regression_summary(pred: DataFrame, baseline: DataFrame | None = None) -> Da
     return out
 
 
-def _fit_gbt(train: DataFrame, features: list[str], label: str, **params) -> PipelineModel:
+def _with_validation(df: DataFrame, id_col: str) -> DataFrame:
+    """Mark a tenth of the rows, chosen by id, for telling when more trees stop helping."""
+    return df.withColumn("is_val", F.pmod(F.xxhash64(F.lit("validation"), F.col(id_col)), F.lit(10)) == 0)
+
+
+def _fit_gbt(train: DataFrame, features: list[str], label: str, stop_early: bool = False, **params) -> PipelineModel:
+    """Boosted trees; with ``stop_early`` they end when the rows marked ``is_val`` are predicted no better."""
+    if stop_early:
+        params |= {"validationIndicatorCol": "is_val", "validationTol": 1e-4}
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, seed=42, **params)
     # Tree induction passes over its input many times: start each pass from stored rows.
     return Pipeline(stages=[assembler, gbt]).fit(materialize(train))
 
 
-def surge_model_train(spark, source, as_of=T.AS_OF) -> DataFrame:
+def surge_model_train(spark, source, as_of=T.AS_OF, stop_early: bool = False) -> DataFrame:
     """Boosted-tree surge regressor; held-out predictions clipped to [1, 3.5]."""
     from ridelens.plans.surge import surge_training_set
     ts = require_ok(surge_training_set(spark, source, as_of), TRAINING_SET_COLUMNS["surge_training_set"],
                     "surge_training_set")
-    sp = plain_split(ts, "ride_id").persist()
+    sp = _with_validation(plain_split(ts, "ride_id"), "ride_id").persist()
     train, test = sp.where(F.col("split") == "train"), sp.where(F.col("split") == "test")
     n_train = train.count()
-    model = _fit_gbt(train, SURGE_FEATURES, "target", maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
+    model = _fit_gbt(train, SURGE_FEATURES, "target", stop_early, maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
                      maxIter=min(800, max(50, 10 * n_train)))
     model.write().overwrite().save(registry.model_path(spark, "surge_predictor"))
     pred = model.transform(test).select(
@@ -91,11 +105,32 @@ def eta_model_train(spark, source, as_of=T.AS_OF) -> DataFrame:
     pred = model.transform(test).select(
         "ride_id", F.greatest(F.col("prediction"), F.lit(1.0)).alias("prediction"),
         F.col("duration_min").alias("actual"))
-    summary = regression_summary(pred).withColumn("mae_minutes", F.col("mae"))
+    off = F.abs(F.col("prediction") - F.col("actual"))
+    within = pred.agg(*[F.avg((off <= minutes).cast("double")).alias(f"within_{minutes}min") for minutes in (2, 5)])
+    summary = regression_summary(pred).withColumn("mae_minutes", F.col("mae")).crossJoin(within)
     registry.log_metrics(spark, "eta_estimator", long_metrics(summary), as_of)
     return pred
 
 
+def dispatch_score_model_train(spark, source, as_of=T.AS_OF, stop_early: bool = False) -> DataFrame:
+    """Boosted-tree regressor of the dispatch score; tells whether the best quarter of the offers is recognised."""
+    from ridelens.plans.dispatch import dispatch_training_set
+    ts = require_ok(dispatch_training_set(spark, source, as_of), TRAINING_SET_COLUMNS["dispatch_training_set"],
+                    "dispatch_training_set")
+    sp = materialize(_with_validation(plain_split(ts, "offer_id"), "offer_id"))
+    model = _fit_gbt(sp.where(F.col("split") == "train"), DISPATCH_FEATURES, "dispatch_score", stop_early,
+                     maxDepth=5, stepSize=0.04, subsamplingRate=0.8, maxIter=300)
+    model.write().overwrite().save(registry.model_path(spark, "route_optimizer"))
+    pred = materialize(model.transform(sp.where(F.col("split") == "test")).select(
+        "offer_id", "prediction", F.col("dispatch_score").cast("double").alias("actual")))
+    top = F.broadcast(column_quantiles(pred, {"q": ("actual", 0.75)}))  # one row
+    out = pred.crossJoin(top).select("offer_id", "prediction", "actual", (F.col("prediction") >= F.col("q")).alias("predicted_top"),
+                                     (F.col("actual") >= F.col("q")).alias("actual_top"))
+    agreement = out.agg(F.avg((F.col("predicted_top") == F.col("actual_top")).cast("double")).alias("dispatch_accuracy"))
+    registry.log_metrics(spark, "route_optimizer", long_metrics(regression_summary(pred).crossJoin(agreement)), as_of)
+    return out
+
+
 def demand_model_train(spark, source, as_of=T.AS_OF, test_share: float = 0.15) -> DataFrame:
     """Hourly demand regressor with the latest slots held out."""
     from ridelens.plans.demand import demand_training_set
@@ -224,8 +259,10 @@ def sequence_demand_forecaster(spark, source, as_of=T.AS_OF, test_share: float =
         "hour_bucket").withColumn("is_test", F.lit(True))
     sp = flat.join(cut, "hour_bucket", "left").na.fill(False, ["is_test"])
     train, test = sp.where(~F.col("is_test")), sp.where(F.col("is_test"))
-    gbt = GBTRegressor(featuresCol="features", labelCol="y", maxDepth=5, stepSize=0.1, maxIter=60, seed=42)
-    model = gbt.fit(materialize(train))
+    # Shallow trees that end when a part of the hours is predicted no better: the lags are many and noisy.
+    train = materialize(train.withColumn("is_val", F.pmod(F.xxhash64("hour_bucket"), F.lit(5)) == 0))
+    model = GBTRegressor(featuresCol="features", labelCol="y", maxDepth=3, stepSize=0.1, maxIter=60, seed=42, lossType="absolute",
+                         validationIndicatorCol="is_val", validationTol=1e-3).fit(train)
     model.write().overwrite().save(registry.model_path(spark, "demand_sequence"))
     pred = model.transform(test).select(
         "zone_lat", "zone_lon", "position",
@@ -244,21 +281,24 @@ OUTPUT_CLIP = {
 }
 
 
+def clipped_prediction(model_name: str) -> Column:
+    """A stored pipeline's prediction within the limits of its model family."""
+    low, high = OUTPUT_CLIP.get(model_name, (None, None))
+    raw = positive_probability("probability") if model_name == "churn_classifier" else F.col("prediction")
+    if low is not None:
+        raw = F.greatest(raw, F.lit(low))
+    if high is not None:
+        raw = F.least(raw, F.lit(high))
+    return raw.cast("double")
+
+
 def score_with_stored_model(spark, features: DataFrame, model_name: str, keep: list[str]) -> DataFrame:
     """Predictions of a stored pipeline, or null predictions when it is missing or fails."""
-    lo, hi = OUTPUT_CLIP.get(model_name, (None, None))
     try:
-        model = PipelineModel.load(registry.model_path(spark, model_name))
-        out = model.transform(features)
-        raw = F.col("prediction")
-        if model_name == "churn_classifier":
-            raw = positive_probability("probability")
-        if lo is not None:
-            raw = F.greatest(raw, F.lit(lo))
-        if hi is not None:
-            raw = F.least(raw, F.lit(hi))
-        return out.select(*keep, raw.cast("double").alias("prediction"))
+        out = PipelineModel.load(registry.model_path(spark, model_name)).transform(features)
+        return out.select(*keep, clipped_prediction(model_name).alias("prediction"))
     except Exception:
+        log.exception("%s gives no predictions", model_name)
         return features.select(*keep, F.lit(None).cast("double").alias("prediction"))
 
 

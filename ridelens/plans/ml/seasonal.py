@@ -20,13 +20,14 @@ from ridelens.functions import time as T
 from ridelens.plans.ml import registry
 from ridelens.sources.tables import as_tables
 
-HARMONICS = 3
+#: Fourier terms per period in hours; a day has a morning and an evening peak, which take more of them.
+HARMONICS = {24.0: 6, 168.0: 3}
 
 
 def _terms(hour_index) -> list:
     cols = [(hour_index / 1000.0).alias("trend")]
-    for period in (24.0, 168.0):
-        for k in range(1, HARMONICS + 1):
+    for period, harmonics in HARMONICS.items():
+        for k in range(1, harmonics + 1):
             angle = F.lit(2 * math.pi * k / period) * hour_index
             cols += [F.sin(angle).alias(f"s{int(period)}_{k}"), F.cos(angle).alias(f"c{int(period)}_{k}")]
     return cols

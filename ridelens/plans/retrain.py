@@ -8,6 +8,8 @@ run, whether its trainer's gate passed, and its metrics as a map.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,34 +17,29 @@ from ridelens.functions import time as T
 from ridelens.plans.feature_store import feature_store_refresh
 from ridelens.plans.ml import registry
 from ridelens.plans.runs import check_thresholds, thresholds_frame
+from ridelens.session import materialize
 
 
-def _trainers():
-    from ridelens.plans.ml.fqi import dispatch_policy_fitted_q
-    from ridelens.plans.ml.iforest import fraud_isolation_forest
-    from ridelens.plans.ml.models import (churn_classifier_train, demand_model_train, eta_model_train,
-                                          surge_model_train)
+def _trainers() -> dict:
+    from ridelens.plans.ml import iforest, models
     return {
-        "demand_forecast": demand_model_train,
-        "surge_predictor": surge_model_train,
-        "churn_classifier": churn_classifier_train,
-        "eta_estimator": eta_model_train,
-        "fraud_detector": fraud_isolation_forest,
-        "route_optimizer": dispatch_policy_fitted_q,
+        "demand_forecast": models.demand_model_train,
+        "surge_predictor": partial(models.surge_model_train, stop_early=True),
+        "churn_classifier": models.churn_classifier_train,
+        "eta_estimator": models.eta_model_train,
+        "fraud_detector": iforest.fraud_isolation_forest,
+        "route_optimizer": partial(models.dispatch_score_model_train, stop_early=True),
     }
 
 
-def weekly_retrain_all(spark, source, as_of=T.AS_OF, threshold_set: str = "trainer") -> DataFrame:
-    """Features, then every trainer, then a consolidated gate report (one row per model)."""
-    features = feature_store_refresh(spark, source, as_of).agg(
-        F.count(F.when(F.col("status") == "success", 1)).alias("feature_families_ok"))
-    trained = []
-    for model, train in _trainers().items():
-        try:
-            train(spark, source, as_of).count()
-            trained.append((model, "trained", registry.run_id_for(model, as_of)))
-        except Exception:
-            trained.append((model, "failed", None))
+def weekly_retrain_all(spark, source, as_of=T.AS_OF, threshold_set: str = "trainer", trainers: dict | None = None) -> DataFrame:
+    """Features, then all trainers side by side, then a consolidated gate report (one row per model)."""
+    from ridelens.plans.ml.scoring import side_by_side
+    features = materialize(feature_store_refresh(spark, source, as_of).agg(
+        F.count(F.when(F.col("status") == "success", 1)).alias("feature_families_ok")))
+    trainers = _trainers() if trainers is None else trainers
+    rows = side_by_side({model: lambda train=train: train(spark, source, as_of).count() for model, train in trainers.items()})
+    trained = [(model, "failed" if n is None else "trained", None if n is None else registry.run_id_for(model, as_of)) for model, n in rows.items()]
     status = spark.createDataFrame(trained, "model string, training string, run_id string")
     runs = registry.logged_runs(spark).join(status.select("model", "run_id"), ["model", "run_id"])
     checks = check_thresholds(runs, thresholds_frame(spark, threshold_set))

@@ -8,8 +8,12 @@ two places:
   (model, variant, version) with known outcomes is one run whose metrics are
   computed from its logged predictions (regression errors, classification
   quality, anomaly rate);
-* training runs, written by the trainers of :mod:`ridelens.plans.ml` below the
-  shared folder.
+* training runs: the ``runs`` table, and those that the trainers of
+  :mod:`ridelens.plans.ml` write below the shared folder.
+
+Health judges what serves the customers, so only production variants. Promotion judges the
+newest training run that finished. A threshold on an ensemble's or cross-validation's metric
+is applied to the plain metric when only that one is logged.
 
 Everything downstream is a join of the run metrics with a small threshold
 table (broadcast) and an aggregate; no run is ever collected to the driver.
@@ -77,10 +81,12 @@ def _long(df: DataFrame, keys: list[str], metrics: list[str]) -> DataFrame:
     return df.select(*keys, F.explode(pairs).alias("m")).select(*keys, "m.metric", "m.value")
 
 
-def serving_runs(spark, source) -> DataFrame:
-    """One run per logged (model, variant, version) with metrics from its known outcomes."""
+def serving_runs(spark, source, variant: str | None = None) -> DataFrame:
+    """One run per logged (model, variant, version), or those of one variant, with metrics from its known outcomes."""
     t = as_tables(spark, source)
     log = prediction_log(t).where(F.col("actual").isNotNull())
+    if variant:
+        log = log.where(F.col("variant") == variant)
     keys = ["model", "variant", "version"]
     a, p = F.col("actual"), F.col("prediction")
     n = F.count(F.lit(1))
@@ -118,8 +124,16 @@ def serving_runs(spark, source) -> DataFrame:
         F.lit("FINISHED").alias("status"), "start_time", "metric", "value")
 
 
+def training_runs(spark, source) -> DataFrame:
+    """Every logged training run, whatever its status; values that diverged to NaN are null."""
+    logged = as_tables(spark, source).runs.select(
+        "run_id", "run_name", "model", "status", F.col("started_at").alias("start_time"), F.explode_outer("metrics").alias("m"))
+    logged = logged.select(*RUN_COLUMNS[:-2], F.col("m.name").alias("metric"), F.nanvl("m.value", F.lit(None)).alias("value"))
+    return logged.unionByName(registry.logged_runs(spark).select(*RUN_COLUMNS))
+
+
 def runs_table(spark, source, include_training: bool = True) -> DataFrame:
-    """Serving-evaluation runs plus every stored training run."""
+    """Serving-evaluation runs plus every training run that the trainers stored."""
     runs = serving_runs(spark, source)
     if include_training:
         runs = runs.unionByName(registry.logged_runs(spark).select(*RUN_COLUMNS))
@@ -137,8 +151,11 @@ def latest_run_metrics(runs: DataFrame) -> DataFrame:
 def check_thresholds(run_metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
     """One row per (run, threshold): value, comparison and pass; a missing metric fails."""
     runs = run_metrics.select("model", "run_id").distinct()
-    wanted = runs.join(F.broadcast(thresholds), "model")
-    j = wanted.join(run_metrics.select("model", "run_id", "metric", "value"), ["model", "run_id", "metric"], "left")
+    wanted = runs.join(F.broadcast(thresholds), "model").withColumn("plain", F.regexp_replace("metric", "^(ensemble|cv)_", ""))
+    logged = run_metrics.where(F.col("metric").isNotNull()).groupBy("model", "run_id", "metric").agg(F.max("value").alias("value"))
+    plain = logged.withColumnsRenamed({"metric": "plain", "value": "plain_value"})
+    j = wanted.join(logged, ["model", "run_id", "metric"], "left").join(plain, ["model", "run_id", "plain"], "left")
+    j = j.withColumn("value", F.coalesce("value", "plain_value")).drop("plain", "plain_value")
     v, th, op = F.col("value"), F.col("threshold"), F.col("op")
     passed = (F.when(v.isNull(), False)
               .when(op == "<", v < th).when(op == "<=", v <= th)
@@ -147,9 +164,12 @@ def check_thresholds(run_metrics: DataFrame, thresholds: DataFrame) -> DataFrame
 
 
 def model_health_status(spark, source, threshold_set: str = "registry") -> DataFrame:
-    """Per model: latest run checked against thresholds -> healthy, warning, critical or unknown."""
-    runs = runs_table(spark, source)
-    checks = check_thresholds(latest_run_metrics(runs), thresholds_frame(spark, threshold_set))
+    """Per model: newest production version checked against thresholds -> healthy, warning, critical or unknown.
+
+    Only thresholds on metrics that serving can measure count; without any the status is unknown.
+    """
+    runs = serving_runs(spark, source, "production")
+    checks = check_thresholds(latest_run_metrics(runs), thresholds_frame(spark, threshold_set)).where(F.col("value").isNotNull())
     per_model = checks.groupBy("model", "run_id").agg(
         F.count(F.lit(1)).alias("n_checks"), F.count(F.when(F.col("passed"), 1)).alias("n_passed"))
     models = spark.createDataFrame([(m,) for m in MODELS], "model string")
@@ -166,8 +186,11 @@ def model_health_status(spark, source, threshold_set: str = "registry") -> DataF
 
 
 def promotion_gate(spark, source, run_id: str | None = None, threshold_set: str = "tracking") -> DataFrame:
-    """Per-metric pass or fail of a run (default: each model's newest run) and the overall decision."""
-    runs = runs_table(spark, source)
+    """Per-metric pass or fail of a training run (default: each model's newest finished one) and the overall decision.
+
+    A metric that the run lacks, or that diverged, fails.
+    """
+    runs = training_runs(spark, source).where(F.col("status") == "FINISHED")
     chosen = runs.where(F.col("run_id") == run_id) if run_id else latest_run_metrics(runs)
     checks = check_thresholds(chosen, thresholds_frame(spark, threshold_set))
     decision = Window.partitionBy("model", "run_id")
