@@ -1,15 +1,14 @@
 """Main text of a web page by the distribution of text over its lines.
 
 Markup is stripped so that every block element becomes one line. Menus, footers, adverts,
-forms, comments and the like, told by their element or class, and lines made of links
-become lines without weight. Text lengths are then summed over a sliding window of lines:
-where the sum surges the main text begins, and where it dives for the last time it ends.
-Short lines next to it, such as a heading, belong to it too: up to the edge of the article
-element, or without one up to the next line that has no weight. All weighted lines in this
-range are kept.
-
-Pages may be cut off or badly nested. A page whose lines are all short keeps every
-weighted line; null and empty pages, and pages without text, give an empty string.
+forms, comments and the like, told by their element or class, are dropped. Text lengths
+outside links are then summed over a sliding window of lines: where the sum surges the main
+text begins, and where it dives for the last time it ends. Short lines next to it, such as
+a heading, belong to it too: up to the edge of the article element, or without one up to
+the next line made of links. All lines in this range are kept, linked ones too.
+
+Pages may be cut off or badly nested. A page whose lines are all short keeps every line
+of its articles, or without one every line that isn't a link; null and empty pages, and pages without text, give an empty string.
 """
 
 from __future__ import annotations
@@ -47,10 +46,10 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def lines_of(page: str) -> list[tuple[str, int, tuple[int, bool]]]:
-    """The page's lines in order, each with its weight and section.
+    """The page's lines in order, but for menus and the like, each with its weight and section.
 
-    The weight counts characters outside links and is 0 for what isn't main text. The section
-    is a number that changes at each edge of an article, and whether the line is in one.
+    The weight counts characters outside links. The section is a number that changes at each
+    edge of an article, and whether the line is in one. A menu or the like leaves an empty line.
     """
     lines: list[tuple[str, int, tuple[int, bool]]] = []
     parts: list[str] = []
@@ -60,7 +59,7 @@ def lines_of(page: str) -> list[tuple[str, int, tuple[int, bool]]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, 0 if aside else max(len(text) - linked, 0), (section, article > 0)))
+            lines.append(("" if aside else text, 0 if aside else max(len(text) - linked, 0), (section, article > 0)))
         parts.clear()
         linked = 0
 
@@ -118,7 +117,7 @@ def main_text(page: str | None) -> str:
             first -= 1
         while goes_on(last + 1, last):
             last += 1
-    return "\n\n".join(text for text, weight, _ in lines[first:last + 1] if weight)
+    return "\n\n".join(text for text, weight, section in lines[first:last + 1] if text and (high or weight or section[1]))
 
 
 def extract_text(page: Column) -> Column:

@@ -34,6 +34,15 @@ def test_short_blocks_at_the_edges_belong_to_the_main_text():
     assert main_text("".join(f"<p>{i}</p>" for i in range(9))) == "\n\n".join(map(str, range(9)))
 
 
+def test_linked_lines_inside_an_article_are_kept():
+    body = "A paragraph that is long enough to make a surge on its own, as most are."
+    menu = '<ul class="menu"><li><a href="/">Home</a></li></ul>'
+    article = f'<h1><a href="/a">A heading</a></h1><p>{body}</p>{menu}<p><a href="/r">See the full report</a></p><p>{body}</p><p><a href="/n">Next</a></p>'
+    kept = "\n\n".join(["A heading", body, "See the full report", body, "Next"])
+    assert main_text(f'<nav><a href="/">Home</a></nav><article>{article}</article><p><a href="/o">Other</a></p>') == kept
+    assert main_text('<article><h1><a href="/a">Short</a></h1></article>') == "Short"
+
+
 def test_pages_of_any_kind_give_text(spark):
     rows = [(1, None), (2, ""), (3, "<" * 20_000), (4, "<p>" + "long " * 100_000)]
     found = spark.createDataFrame(rows, "page_id long, html string").select("page_id", extract_text(F.col("html")).alias("t")).collect()
