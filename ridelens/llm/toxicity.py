@@ -1,15 +1,17 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained from labelled documents: one on ordinary
+Two zstandard dictionaries are trained on labelled documents: one on ordinary
 text, one on toxic text. A window of a few words that reads like toxic text
 compresses better with the toxic dictionary, and the bytes it saves are the signal.
 Saved bytes of all windows of a text are summed up in a few figures, which a small
 logistic model, fitted on the same labelled documents, turns into a score.
 
-The toxic dictionary starts as a copy of the ordinary one, so ordinary words save
-nothing either way, and adds the words that toxic text uses in many more contexts
-than ordinary text does. Contexts are counted, not occurrences: a word that is only
-frequent because one text was copied a thousand times has few of them.
+Toxic texts consist of ordinary words for the most part, and a dictionary trained on all
+of them would hold little else. So the toxic one is trained on what is left of their windows
+without ordinary words: a word stays if toxic texts use it in many more contexts than
+ordinary texts do. Contexts are counted, not occurrences, as a word that is only frequent
+because one text was copied a thousand times has few of them. Each compressor for toxic text
+also knows the ordinary dictionary, so ordinary words save nothing either way.
 
 Fitting uses a bounded sample of labelled rows; scoring covers every window of every
 text. Null and empty texts get the score that the model gives to a text without any
@@ -19,6 +21,7 @@ saved byte. With labels of one class only, every text gets that class's share.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +35,7 @@ from pyspark.sql.types import DoubleType
 WINDOWS = (12, 7)
 #: Bytes that a window must save to count, weakly and strongly.
 SAVED = (3, 5)
-DICTIONARY_BYTES = 40 * 1024
+ORDINARY_BYTES, TOXIC_BYTES = 40 * 1024, 8 * 1024
 #: Lower levels index only some positions of a dictionary, which makes ordinary windows differ by chance.
 LEVEL = 7
 FORMAT = {"write_checksum": False, "write_content_size": False, "write_dict_id": False}
@@ -90,15 +93,15 @@ def distinctive_words(toxic: list[str], ordinary: list[str], most: int = 2000) -
     return sorted(found, key=lambda w: (-found[w], w))[:most]
 
 
-def _trained(texts: list[str]) -> bytes:
-    """Content of a dictionary trained on windows of the texts."""
+def _trained(texts: Iterable[list[str]], most: int) -> bytes:
+    """Content of a dictionary of ``most`` bytes, trained on windows of the texts' words."""
     size = WINDOWS[0]
-    windows = [" ".join(w[i:i + size]).encode("utf-8", "replace") for w in (t.lower().split() for t in texts) for i in range(0, len(w), size)]
+    windows = [" ".join(w[i:i + size]).encode("utf-8", "replace") for w in texts for i in range(0, len(w), size)]
     windows = windows[::max(1, len(windows) // 40_000)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES + 8192, windows).as_bytes()[-DICTIONARY_BYTES:]
+        return zstandard.train_dictionary(most + 8192, windows).as_bytes()[-most:]
     except zstandard.ZstdError:  # too little text to train on: the text itself is the dictionary
-        return b" ".join(windows)[-DICTIONARY_BYTES:] or b" " * 8
+        return b" ".join(windows)[-most:] or b" " * 8
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
@@ -118,9 +121,9 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     if not toxic or not ordinary:
         share = (len(toxic) + 0.5) / (len(toxic) + len(ordinary) + 1)
         return ToxicityModel(b" " * 8, b" " * 8, (float(np.log(share / (1 - share))),))
-    common = _trained(ordinary)
-    words = " ".join(reversed(distinctive_words(toxic, ordinary))).encode("utf-8", "replace")
-    model = ToxicityModel(common, words + b" " + common, ())
+    common, own = _trained((t.lower().split() for t in ordinary), ORDINARY_BYTES), set(distinctive_words(toxic, ordinary))
+    found = _trained(([w for w in t.lower().split() if w in own] for t in toxic), TOXIC_BYTES)
+    model = ToxicityModel(common, found + b" " + common, ())
     compressors = _Compressors(model)
     x = np.array([compressors.features(t) for t in [*toxic, *ordinary]])
     y = np.r_[np.ones(len(toxic)), np.zeros(len(ordinary))]
