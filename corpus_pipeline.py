@@ -20,23 +20,24 @@ from ridelens.session import fresh_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the model learnt from all labels doesn't call toxic."""
+    """Documents that the model learnt from all labels doesn't call toxic; null and empty texts stay."""
     model = fit_labelled(docs, spark.read.parquet(f"{str(folder).rstrip('/')}/labels.parquet"))
     return docs.where(toxicity(F.col("text"), model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
+    """One document of each group that shares 80 % of its five-word shingles; null and empty texts stay."""
     return without_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with personal data replaced; n_chars follows the new text."""
-    return sanitise(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """The documents with personal data replaced, null texts as they are; n_chars, if there, follows the new text."""
+    clean = sanitise(docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the shares of their sources' weights, some of them several times."""
+    """Documents in the shares of their sources' weights, some of them several times; texts without words go."""
     return mix(docs)
 
 

@@ -155,9 +155,9 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
     Where spans overlap, the first one is replaced and the rest of the later one goes with it.
     """
-    spans = find_personal_data(docs, key, text).select("text_hash", F.array_sort(F.concat("spans", "terms")).alias("_spans")).where(F.size("_spans") > 0)
+    spans = find_personal_data(docs, key, text).select("text_hash", F.array_sort(F.concat("spans", "terms")).alias("found")).where(F.size("found") > 0)
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS], F.lit("[...]"))
-    value = F.col(text)
+    value = F.col("text")
 
     def replace(state: Column, s: Column) -> Column:
         gap = F.substring(value, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
@@ -165,6 +165,8 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], F.array(gap, new)).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
-    clean = F.aggregate("_spans", start, replace, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(value, s["at"] + 1, F.length(value))))
-    marked = docs.withColumn("_hash", F.xxhash64(value)).join(_sized(spans.dropDuplicates(["text_hash"]).withColumnRenamed("text_hash", "_hash")), "_hash", "left")
-    return marked.withColumn(text, F.when(F.col("_spans").isNull(), value).otherwise(clean)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    clean = F.aggregate("found", start, replace, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(value, s["at"] + 1, F.length(value))))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
+    marked = rows.join(_sized(spans.dropDuplicates(["text_hash"])), "text_hash", "left")
+    new = F.when(F.col("found").isNull(), value).otherwise(clean)
+    return marked.select(*[new.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])

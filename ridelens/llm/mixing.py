@@ -29,6 +29,8 @@ BLOCK = 200
 #: Classes of size settled one after the other, as multiples of a source's mean size.
 SIZE_CLASSES = (1.0, 0.1, 0.0)
 MOST_COPIES = 3
+#: Parts into which the rows of a source are dealt to meet the source's figures.
+SHARES = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOST_COPIES) -> DataFrame:
@@ -75,21 +77,32 @@ def _settle(units: Column) -> Column:
     return F.aggregate(F.slice(units, 2, F.greatest(F.size(units) - 1, F.lit(0))), start, trade)
 
 
+def _with_source(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Rows (source, unit, ...) with the figures of their source.
+
+    Every source's figures are copied ``SHARES`` times, so that the rows of a busy source
+    spread over as many tasks.
+    """
+    copied = figures.select(F.col("source").alias("of"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("at"), *[c for c in figures.columns if c != "source"])
+    shared = rows.withColumn("share", F.pmod(F.xxhash64("unit"), F.lit(SHARES)))
+    return shared.join(copied, F.col("source").eqNullSafe(F.col("of")) & (F.col("share") == F.col("at"))).drop("of", "at", "share")
+
+
 def _balanced(units: DataFrame, missed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Settle units (source, unit, open, size), after taking off the words their source has in excess.
 
     Returns the units with the copies ``wanted`` of them, and (source, unit, size, extra).
     """
-    words = units.groupBy(F.col("source").alias("_source")).agg(F.sum("size").alias("words"))
-    excess = missed.join(words, F.col("source").eqNullSafe(F.col("_source"))).select("_source", (F.col("missed") / F.col("words")).alias("excess"))
+    words = units.groupBy(F.col("source").alias("of")).agg(F.sum("size").alias("words"))
+    excess = missed.join(words, F.col("source").eqNullSafe(F.col("of"))).select("source", (F.col("missed") / F.col("words")).alias("excess"))
     shifted = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("open") - F.col("excess")))
     units = units.withColumnRenamed("open", "wanted").withColumn("open", F.col("wanted"))
-    level = units = materialize(units.join(excess, F.col("source").eqNullSafe(F.col("_source"))).withColumn("open", shifted).drop("_source", "excess"))
+    level = units = materialize(_with_source(units, excess).withColumn("open", shifted).drop("excess"))
     decided = []
     while True:
-        blocks = level.groupBy(F.col("source").alias("_source")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        blocks = level.groupBy("source").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         most = blocks.agg(F.max("blocks")).first()[0] or 1
-        dealt = level.join(blocks, F.col("source").eqNullSafe(F.col("_source"))).withColumn("block", F.pmod(F.xxhash64("unit", "blocks"), "blocks"))
+        dealt = _with_source(level, blocks).withColumn("block", F.pmod(F.xxhash64("unit", "blocks"), "blocks"))
         members = F.reverse(F.array_sort(F.collect_list(F.struct("size", "unit", "open"))))
         settled = materialize(dealt.groupBy("source", "block").agg(members.alias("units")).select("source", _settle(F.col("units")).alias("s")))
         decided.append(settled.select("source", F.explode("s.done").alias("d")).select("source", "d.*"))
@@ -108,12 +121,11 @@ def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     rows = materialize(rows)
     targets = materialize(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")).fillna(0, ["source_size"])))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = targets.select(F.col("source").alias("_source"), "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("open"))
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    plan = targets.select("source", "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("open"))
+    rows = _with_source(rows, plan)
 
     units = rows.where("size > 0 and open > 0").groupBy("source", "unit", "open").agg(F.sum("size").cast("double").alias("size"))
-    mean = units.groupBy(F.col("source").alias("_source")).agg(F.avg("size").alias("mean"))
-    units = materialize(units.join(mean, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
+    units = materialize(_with_source(units, units.groupBy("source").agg(F.avg("size").alias("mean"))))
     missed = units.groupBy("source").agg(F.lit(0.0).alias("missed"))
     decided, above = None, F.lit(True)
     for least in SIZE_CLASSES:
@@ -136,6 +148,7 @@ def row_unit(key: str, text: str, source: str) -> Column:
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The documents of the mix, each as many times as it is taken."""
-    taken = copies(docs, key, text, source).where("copies > 0").select(F.col("unit").alias("_unit"), F.col("copies").alias("_copies")).distinct()
-    repeated = docs.withColumn("_unit", row_unit(key, text, source)).join(taken, "_unit").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = copies(docs, key, text, source).where("copies > 0").select("unit", "copies").distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_unit(key, text, source).alias("unit"))
+    repeated = rows.join(taken, "unit").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("row.*")

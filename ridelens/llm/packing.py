@@ -57,11 +57,14 @@ def pack(docs: DataFrame, length: Column, key: str = "doc_id", buckets: int = 16
     """Add ``n_tokens``, ``bucket_tokens``, ``batch`` and ``slot`` to each row.
 
     ``batch`` names a batch within the whole corpus, ``slot`` is the row's place in it.
+    Columns of these names that the rows already have are replaced.
     """
-    measured = docs.withColumn("n_tokens", F.coalesce(length, F.lit(0)).cast("long"))
+    own = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_tokens", "bucket_tokens", "batch", "slot")]
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    measured = docs.select(row, F.col(key).alias("key"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"))
     histogram = measured.groupBy(rounded_length(F.col("n_tokens")).alias("length")).count().collect()
     if not histogram:
-        return measured.selectExpr("*", "0L bucket_tokens", "'' batch", "0L slot")
+        return measured.select(*own, "n_tokens", F.lit(0).cast("long").alias("bucket_tokens"), F.lit("").alias("batch"), F.lit(0).cast("long").alias("slot"))
     bounds = best_boundaries([r["length"] for r in histogram], [r["count"] for r in histogram], buckets)
     low, parts = -1, F.lit(1)
     bucket = F.lit(bounds[-1])
@@ -71,9 +74,10 @@ def pack(docs: DataFrame, length: Column, key: str = "doc_id", buckets: int = 16
         low = bound
     for bound in reversed(bounds):
         bucket = F.when(F.col("n_tokens") <= bound, bound).otherwise(bucket)
-    mixed = F.xxhash64(F.col(key), F.col("n_tokens"))
-    placed = measured.withColumn("bucket_tokens", bucket.cast("long")).withColumn("_part", F.pmod(mixed, parts))
-    row = F.row_number().over(Window.partitionBy("bucket_tokens", "_part").orderBy(F.xxhash64(F.col(key), F.lit(1)), F.col(key))) - 1
+    mixed = F.xxhash64("key", "n_tokens")
+    placed = measured.withColumn("bucket_tokens", bucket.cast("long")).withColumn("part", F.pmod(mixed, parts))
+    turn = F.row_number().over(Window.partitionBy("bucket_tokens", "part").orderBy(F.xxhash64("key", F.lit(1)), "key")) - 1
     size = F.greatest(F.floor(F.lit(budget) / F.greatest("bucket_tokens", F.lit(1))), F.lit(1))
-    return (placed.withColumn("_row", row).withColumn("batch", F.concat_ws("-", "bucket_tokens", "_part", F.floor(F.col("_row") / size)))
-            .withColumn("slot", (F.col("_row") % size).cast("long")).drop("_row", "_part"))
+    return placed.withColumn("turn", turn).select(
+        *own, "n_tokens", "bucket_tokens", F.concat_ws("-", "bucket_tokens", "part", F.floor(F.col("turn") / size)).alias("batch"),
+        (F.col("turn") % size).cast("long").alias("slot"))
