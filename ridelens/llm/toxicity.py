@@ -76,11 +76,12 @@ class _Compressors:
 
 def _contexts(texts: list[str]) -> Counter:
     """For each word, the number of different words that stand before it."""
-    pairs = set()
+    numbers, pairs = {"": 0}, [np.empty(0, np.int64)]
     for text in texts:
-        words = text.lower().split()
-        pairs.update(zip(words, ["", *words]))
-    return Counter(word for word, _ in pairs)
+        row = np.array([0, *(numbers.setdefault(word, len(numbers)) for word in text.lower().split())], np.int64)
+        pairs.append(row[:-1] << 32 | row[1:])
+    counts = np.bincount(np.unique(np.concatenate(pairs)) & 0xFFFFFFFF, minlength=len(numbers))
+    return Counter({word: int(counts[i]) for word, i in numbers.items() if i})
 
 
 def distinctive_words(toxic: list[str], ordinary: list[str], most: int = 2000) -> list[str]:
