@@ -207,7 +207,9 @@ def churn_classifier_train(spark, source, as_of=T.AS_OF, folds: int = 5) -> Data
 
     pred = proba(model, test).select("driver_id", "probability", F.col("is_churned").alias("actual"))
     cv_parts = []
-    folded = materialize(stratified_folds(train.where(F.col("driver_id").isNotNull()), "driver_id", "is_churned", folds))
+    # Without the synthetic rows the labels have other weights.
+    real = _balanced_weights(train.where(F.col("driver_id").isNotNull()).drop("weight"), "is_churned")
+    folded = materialize(stratified_folds(real, "driver_id", "is_churned", folds))
     for f in range(folds):
         fit = Pipeline(stages=[assembler, rf]).fit(folded.where(F.col("fold") != f))
         cv_parts.append(_auc_accuracy(proba(fit, folded.where(F.col("fold") == f))
@@ -302,10 +304,13 @@ def score_with_stored_model(spark, features: DataFrame, model_name: str, keep: l
         return features.select(*keep, F.lit(None).cast("double").alias("prediction"))
 
 
-def batch_model_scoring(spark, source, as_of=T.AS_OF, model_name: str = "eta_estimator") -> DataFrame:
-    """Score the ETA training rows with the stored ETA model (null predictions without one)."""
+def batch_model_scoring(spark, source, as_of=T.AS_OF, model_name: str = "eta_estimator", train=eta_model_train) -> DataFrame:
+    """Score the ETA training rows with a stored model; where none is stored, ``train`` makes it first.
+
+    Predictions are null if the model fails, or is missing and ``train`` is None.
+    """
     from ridelens.plans.eta import eta_training_set
-    t = as_tables(spark, source)
-    feats = eta_training_set(spark, t, as_of)
-    return score_with_stored_model(spark, feats, model_name, ["ride_id"]).withColumn(
-        "model", F.lit(model_name))
+    if train and not registry.is_stored(spark, model_name):
+        train(spark, source, as_of).count()
+    feats = eta_training_set(spark, as_tables(spark, source), as_of)
+    return score_with_stored_model(spark, feats, model_name, ["ride_id"]).withColumn("model", F.lit(model_name))

@@ -31,6 +31,12 @@ def model_path(spark: SparkSession, name: str) -> str:
     return workspace(spark, "models", name)
 
 
+def is_stored(spark: SparkSession, name: str) -> bool:
+    """Whether a fitted model of this name has been stored."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(model_path(spark, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def log_metrics(spark: SparkSession, model: str, metrics: DataFrame, as_of, tag: str = "",
                 status: str = "FINISHED") -> str:
     """Store a run's metrics; ``metrics`` is a DataFrame of (metric string, value double)."""

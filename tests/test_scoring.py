@@ -43,6 +43,13 @@ def test_stored_dispatch_scores_log_how_often_the_best_offers_are_recognised(spa
     assert 0.5 < logged["dispatch_accuracy"] <= 1 and logged["mae"] < 1
 
 
+def test_a_feature_table_is_scored_by_the_stored_model_or_gets_nulls(spark, mid_dir, scores):
+    found = models.batch_model_scoring(spark, mid_dir)
+    assert found.where("prediction is null or prediction < 1").isEmpty() and not found.isEmpty()
+    missing = models.batch_model_scoring(spark, mid_dir, model_name="never_stored", train=None)
+    assert missing.where("prediction is not null").isEmpty() and missing.count() == found.count()
+
+
 def test_a_model_that_cannot_be_trained_leaves_null_scores_only_for_itself(spark):
     def rows(*_):
         return spark.createDataFrame([("a", 1.0), ("b", 2.0)], "id string, x double")
