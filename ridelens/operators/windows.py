@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.time import US_PER_HOUR, floor_div, micros
+from ridelens.functions.time import US_PER_DAY, US_PER_HOUR, floor_div, micros
 from ridelens.operators.ranks import prefix_sum
 
 
@@ -70,3 +70,27 @@ def rolling_mean_rows_balanced(df: DataFrame, value: str, partition: list[str],
     for out, rows in windows.items():
         both = both.withColumn(out, rolling_mean_rows(value, [*partition, "__block"], ["__pos"], rows))
     return both.where("__own").drop("__pos", "__block", "__own")
+
+
+def totals_so_far(rows: DataFrame, changes: DataFrame, key: str, at: str, sums: list[str],
+                  largest: list[str] = (), block_us: int = US_PER_DAY) -> DataFrame:
+    """Add to every row the sums and largest values of its key's ``changes`` up to its own time ``at``.
+
+    ``at`` holds microseconds in both tables; a change at exactly a row's time counts. Each key
+    is cut into blocks of time: a task sorts one block, and the totals of earlier blocks, one
+    row per key and block, are added afterwards. Rows without changes before them get null.
+    """
+    names = [*sums, *largest]
+    pick = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(largest, F.max)}
+    both = rows.withColumn("__own", F.lit(True)).unionByName(
+        changes.where(F.col(key).isNotNull()).withColumn("__own", F.lit(False)), allowMissingColumns=True)
+    both = both.withColumn("__block", floor_div(F.col(at), block_us))
+    within = Window.partitionBy(key, "__block").orderBy(at).rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = both.groupBy(key, "__block").agg(*[pick[c](c).alias(c) for c in names]).select(
+        key, "__block", *[pick[c](c).over(earlier).alias(f"__before_{c}") for c in names])
+    inside = both.select(*[c for c in both.columns if c not in names], *[pick[c](c).over(within).alias(c) for c in names])
+    joined = inside.where("__own").join(blocks, [key, "__block"], "left")
+    total = {c: F.coalesce(F.col(c) + F.col(f"__before_{c}"), F.col(c), F.col(f"__before_{c}")) for c in sums}
+    total |= {c: F.greatest(c, f"__before_{c}") for c in largest}
+    return joined.select(*rows.columns, *[total[c].alias(c) for c in names])
