@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
+from ridelens.plans.dispatch import dispatch_transitions
 from ridelens.plans.ml import registry
 from ridelens.session import materialize
 
@@ -28,29 +28,41 @@ def _q(model, df: DataFrame, state_col: str, action: int, out: str) -> DataFrame
     return model.transform(_with_action(df, state_col, action)).withColumnRenamed("prediction", out).drop("features")
 
 
-def dispatch_policy_fitted_q(spark, source, as_of=T.AS_OF, iterations: int = 10, gamma: float = 0.99,
-                             trees: int = 20, depth: int = 4) -> DataFrame:
-    """Greedy-policy agreement with the logged actions, overall and per logged action."""
-    from ridelens.plans.dispatch import dispatch_transitions
-    tr = dispatch_transitions(spark, source, as_of).select("position", "state", "action", "reward",
-                                                           "next_state", "done")
-    tr = materialize(tr)
-    data = tr.withColumn("target", F.col("reward"))
+def learn_policy(transitions: DataFrame, iterations: int = 10, gamma: float = 0.99, trees: int = 20, depth: int = 4):
+    """The Q regressor after ``iterations`` fits on stored transitions (state, action, reward, next_state, done)."""
+    data = transitions.withColumn("target", F.col("reward"))
     model = None
     for _ in range(iterations):
         train = data.withColumn("features", array_to_vector(
             F.concat(F.col("state"), F.array(F.col("action").cast("double")))))
         model = GBTRegressor(featuresCol="features", labelCol="target", maxIter=trees, maxDepth=depth,
                              seed=42).fit(materialize(train))
-        q0 = _q(model, tr, "next_state", 0, "q0")
+        q0 = _q(model, transitions, "next_state", 0, "q0")
         q1 = _q(model, q0, "next_state", 1, "q1")
         data = materialize(q1.withColumn(
             "target", F.col("reward") + gamma * F.when(F.col("done"), 0.0).otherwise(F.greatest("q0", "q1")))
             .drop("q0", "q1"))
+    return model
+
+
+def with_greedy_action(model, transitions: DataFrame) -> DataFrame:
+    """Add ``greedy``, the action with the larger Q in each state (0 when equal)."""
+    both = _q(model, _q(model, transitions, "state", 0, "qs0"), "state", 1, "qs1")
+    return both.withColumn("greedy", F.when(F.col("qs1") > F.col("qs0"), 1).otherwise(0)).drop("qs0", "qs1")
+
+
+def _stored_transitions(spark, source, as_of) -> DataFrame:
+    return materialize(dispatch_transitions(spark, source, as_of).select(
+        "position", "state", "action", "reward", "next_state", "done"))
+
+
+def dispatch_policy_fitted_q(spark, source, as_of=T.AS_OF, iterations: int = 10, gamma: float = 0.99,
+                             trees: int = 20, depth: int = 4) -> DataFrame:
+    """Greedy-policy agreement with the logged actions, overall and per logged action."""
+    tr = _stored_transitions(spark, source, as_of)
+    model = learn_policy(tr, iterations, gamma, trees, depth)
     model.write().overwrite().save(registry.model_path(spark, "dispatch_policy"))
-    s0 = _q(model, tr, "state", 0, "qs0")
-    s1 = _q(model, s0, "state", 1, "qs1")
-    greedy = s1.withColumn("greedy", F.when(F.col("qs1") > F.col("qs0"), 1).otherwise(0))
+    greedy = with_greedy_action(model, tr)
     match = (F.col("greedy") == F.col("action")).cast("long")
 
     def summary(df, scope):
@@ -66,3 +78,46 @@ def dispatch_policy_fitted_q(spark, source, as_of=T.AS_OF, iterations: int = 10,
                          out.where(F.col("scope") == "overall").select(F.lit("dispatch_accuracy").alias("metric"),
                                                                        F.col("accuracy").alias("value")), as_of)
     return out
+
+
+def policy_values(transitions: DataFrame, policies: dict[str, Column], trees: int = 20, depth: int = 6) -> DataFrame:
+    """What each policy would have earned per transition, had it acted in the recorded states.
+
+    ``policies`` names columns with the action (0 or 1) taken in each state. The reward of an action
+    is learnt from the transitions that recorded it and applied to all states, so the kinds of
+    state in which an action was usually recorded don't tilt its value. A policy that takes an action
+    nobody recorded has no value. ``logged`` is the mean recorded reward.
+    """
+    data = transitions.withColumn("features", array_to_vector("state"))
+    seen = {r.action for r in transitions.select("action").distinct().collect()}
+    for action in (0, 1):
+        if action in seen:
+            forest = RandomForestRegressor(featuresCol="features", labelCol="reward", predictionCol=f"reward_{action}",
+                                           numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=42)
+            data = forest.fit(data.where(F.col("action") == action)).transform(data)
+        else:
+            data = data.withColumn(f"reward_{action}", F.lit(None).cast("double"))
+    n = F.count(F.lit(1))
+
+    def row(name: str, action: Column, reward: Column) -> Column:
+        return F.struct(F.lit(name).alias("policy"), n.alias("transitions"), F.avg(action).alias("dispatch_share"),
+                        F.when(F.count(reward) == n, F.avg(reward)).alias("value"))
+
+    rows = [row("logged", F.col("action"), F.col("reward"))]
+    rows += [row(name, action, F.when(action == 1, F.col("reward_1")).otherwise(F.col("reward_0")))
+             for name, action in policies.items()]
+    return data.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).where(F.col("transitions") > 0)
+
+
+#: With fewer transitions no policy is learnt.
+LEAST_TRANSITIONS = 8
+
+
+def dispatch_policy_value(spark, source, as_of=T.AS_OF, iterations: int = 10, gamma: float = 0.99) -> DataFrame:
+    """Estimated reward per offer of the learned dispatch policy, beside the recorded actions, always and never."""
+    tr = _stored_transitions(spark, source, as_of)
+    policies = {"always": F.lit(1), "never": F.lit(0)}
+    if len(tr.head(LEAST_TRANSITIONS)) == LEAST_TRANSITIONS:
+        tr = materialize(with_greedy_action(learn_policy(tr, iterations, gamma), tr))
+        policies["learned"] = F.col("greedy")
+    return policy_values(tr, policies)
