@@ -1,14 +1,16 @@
 """Feature store refresh: every feature family rebuilt and stored as its own table.
 
 Each family is planned and written independently, so one family's failure is
-reported and the others still run. A table is replaced as a whole (overwrite),
-which makes a rerun with the same ``as_of`` leave identical tables. Identifier
+logged and reported, and the others still run. A table is replaced as a whole by a
+new version, so a rerun with the same ``as_of`` leaves identical tables and a failed
+one leaves the last good table (see :mod:`ridelens.sources.versions`). Identifier
 columns are stored as text so downstream readers never depend on the key type
 of the source system.
 """
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,9 @@ from pyspark.sql.types import StringType
 from ridelens.functions import time as T
 from ridelens.plans import anomaly, churn, demand, dispatch, eta, fraud, surge
 from ridelens.session import workspace
+from ridelens.sources.versions import read_newest, write_version
+
+LOG = logging.getLogger(__name__)
 
 FAMILIES = {
     "demand": demand.demand_zone_hour_features,
@@ -40,9 +45,13 @@ def _ids_as_text(df: DataFrame) -> DataFrame:
 
 def write_family(spark: SparkSession, source, family: str, root: str, as_of=T.AS_OF) -> int:
     """Rebuild one family, replace its table and return the rows written."""
-    path = posixpath.join(root, family)
-    _ids_as_text(FAMILIES[family](spark, source, as_of)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).count()
+    folder = write_version(_ids_as_text(FAMILIES[family](spark, source, as_of)), posixpath.join(root, family))
+    return spark.read.parquet(folder).count()
+
+
+def stored_features(spark: SparkSession, family: str, root: str | None = None) -> DataFrame:
+    """The family's table as the last successful refresh left it."""
+    return read_newest(spark, posixpath.join(root or workspace(spark, "feature_store"), family))
 
 
 def feature_store_refresh(spark, source, as_of=T.AS_OF, root: str | None = None) -> DataFrame:
@@ -53,5 +62,6 @@ def feature_store_refresh(spark, source, as_of=T.AS_OF, root: str | None = None)
         try:
             report.append((family, "success", write_family(spark, source, family, root, as_of)))
         except Exception:
+            LOG.exception("feature family %s failed", family)
             report.append((family, "failed", 0))
     return spark.createDataFrame(report, "family string, status string, row_count bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import duck_rows
 from ridelens.functions import time as T
-from ridelens.plans import actions, alerts, detectors, dispatch, feature_store, quality, snapshots, zones
+from ridelens.plans import actions, alerts, demand, detectors, dispatch, feature_store, quality, snapshots, zones
 from ridelens.functions.rules import ALERT_RULES
 from ridelens.plans.alerts import fan_out, rules_frame
 
@@ -63,11 +63,29 @@ def test_feature_store_counts_equal_each_family_and_reruns_are_identical(spark,
     assert first == second
     for family, job in feature_store.FAMILIES.items():
         assert first[family] == ("success", job(spark, small_dir).count())
-        stored = spark.read.parquet(os.path.join(root, family))
+        stored = feature_store.stored_features(spark, family, root)
+        assert stored.count() == first[family][1]
         ids = [f.name for f in stored.schema.fields if f.name.endswith("_id")]
         assert all(stored.schema[c].dataType.typeName() == "string" for c in ids)
 
 
+def test_a_feature_family_that_fails_midway_keeps_its_last_good_table(spark, small_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="features-")
+    good = demand.busiest_zone_and_hour
+
+    def breaks(spark, source, as_of):
+        return spark.range(100, numPartitions=4).select(
+            F.when(F.col("id") == 99, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).alias("id"))
+
+    monkeypatch.setattr(feature_store, "FAMILIES", {"demand": good, "surge": good})
+    feature_store.feature_store_refresh(spark, small_dir, root=root)
+    before = feature_store.stored_features(spark, "demand", root).collect()
+    monkeypatch.setattr(feature_store, "FAMILIES", {"demand": breaks, "surge": good})
+    report = {r.family: (r.status, r.row_count) for r in feature_store.feature_store_refresh(spark, small_dir, root=root).collect()}
+    assert report == {"demand": ("failed", 0), "surge": ("success", len(before))}
+    assert feature_store.stored_features(spark, "demand", root).collect() == before
+
+
 def test_action_upsert_is_idempotent(spark, mid_dir):
     table = os.path.join(tempfile.mkdtemp(prefix="actions-"), "actions")
     end = T.as_utc(T.AS_OF)
