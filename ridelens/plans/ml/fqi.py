@@ -10,45 +10,37 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import time as T
 from ridelens.plans.dispatch import dispatch_transitions
 from ridelens.plans.ml import registry
+from ridelens.plans.ml.boosting import fit_boosted
 from ridelens.session import materialize
 
 
-def _with_action(df: DataFrame, state_col: str, action) -> DataFrame:
-    return df.withColumn("features", array_to_vector(F.concat(F.col(state_col), F.array(F.lit(action).cast("double")))))
-
-
-def _q(model, df: DataFrame, state_col: str, action: int, out: str) -> DataFrame:
-    return model.transform(_with_action(df, state_col, action)).withColumnRenamed("prediction", out).drop("features")
+def _features(state: str, action: Column) -> Column:
+    return F.concat(F.col(state), F.array(action.cast("double")))
 
 
 def learn_policy(transitions: DataFrame, iterations: int = 10, gamma: float = 0.99, trees: int = 20, depth: int = 4):
     """The Q regressor after ``iterations`` fits on stored transitions (state, action, reward, next_state, done)."""
-    data = transitions.withColumn("target", F.col("reward"))
-    model = None
+    data, model = transitions.withColumn("target", F.col("reward")), None
     for _ in range(iterations):
-        train = data.withColumn("features", array_to_vector(
-            F.concat(F.col("state"), F.array(F.col("action").cast("double")))))
-        model = GBTRegressor(featuresCol="features", labelCol="target", maxIter=trees, maxDepth=depth,
-                             seed=42).fit(materialize(train))
-        q0 = _q(model, transitions, "next_state", 0, "q0")
-        q1 = _q(model, q0, "next_state", 1, "q1")
-        data = materialize(q1.withColumn(
-            "target", F.col("reward") + gamma * F.when(F.col("done"), 0.0).otherwise(F.greatest("q0", "q1")))
-            .drop("q0", "q1"))
+        if model is not None:
+            best = F.greatest(*[model.predicted(_features("next_state", F.lit(action))) for action in (0, 1)])
+            data = materialize(transitions.withColumn(
+                "target", F.col("reward") + gamma * F.when(F.col("done"), 0.0).otherwise(best)))
+        model = fit_boosted(data, _features("state", F.col("action")), "target", maxIter=trees, maxDepth=depth)
     return model
 
 
 def with_greedy_action(model, transitions: DataFrame) -> DataFrame:
     """Add ``greedy``, the action with the larger Q in each state (0 when equal)."""
-    both = _q(model, _q(model, transitions, "state", 0, "qs0"), "state", 1, "qs1")
-    return both.withColumn("greedy", F.when(F.col("qs1") > F.col("qs0"), 1).otherwise(0)).drop("qs0", "qs1")
+    leave, dispatch = (model.predicted(_features("state", F.lit(action))) for action in (0, 1))
+    return transitions.withColumn("greedy", F.when(dispatch > leave, 1).otherwise(0))
 
 
 def _stored_transitions(spark, source, as_of) -> DataFrame:
