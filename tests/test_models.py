@@ -109,6 +109,22 @@ def test_isolation_forest_flags_the_contamination_share(spark, mid_dir):
         assert by[1] > by[0]
 
 
+def test_isolation_forest_scores_every_ride_once(spark, small_dir, monkeypatch):
+    plain, seen = iforest.score_forest, spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+        scores = plain(*args)
+        return scores.mapInPandas(count, scores.schema)
+
+    monkeypatch.setattr(iforest, "score_forest", counted)
+    out = iforest.fraud_isolation_forest(spark, small_dir, n_trees=20)
+    assert len(out.collect()) == seen.value > 0
+
+
 def test_churn_classifier_separates_the_label(spark, mid_dir):
     pred = models.churn_classifier_train(spark, mid_dir).toPandas()
     assert ((pred["probability"] >= 0) & (pred["probability"] <= 1)).all()
