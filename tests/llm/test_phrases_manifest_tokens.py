@@ -3,12 +3,14 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -166,6 +168,16 @@ def test_transducer_matches_plain_merging(monkeypatch):
     assert len(transducer.neighbours) <= 51
 
 
+def test_a_batch_of_long_texts_is_converted_part_by_part():
+    texts = pa.array(["x" * 10_000] * 3000)
+    tracemalloc.start()
+    found = byte_pairs._in_parts(lambda t: t[:3], texts, pa.string())
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == ["xxx"] * 3000
+    assert most < 5_000_000
+
+
 def test_decoding_joins_characters_cut_between_parts(monkeypatch):
     monkeypatch.setattr(byte_pairs, "STREAMED", 1)
     assert "".join(byte_pairs.decoded([0, 1, 2, 0], {0: "é".encode()[:1], 1: "é".encode()[1:], 2: b"x"})) == "éx�"
