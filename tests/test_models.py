@@ -137,6 +137,24 @@ def test_churn_classifier_separates_the_label(spark, mid_dir):
         assert auc >= 0.9
 
 
+def test_a_training_set_is_computed_once(spark):
+    """Made-up rows that count how often they are made."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def eta_training_set(session, source, as_of):
+        columns = models.TRAINING_SET_COLUMNS["eta_training_set"]
+
+        def counted(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+        made_up = session.range(100).select(*[F.col("id").cast("double").alias(c) for c in columns])
+        return made_up.mapInPandas(counted, made_up.schema)
+
+    rows = models._stored_rows(eta_training_set, spark, None, None)
+    assert rows.count() == len(rows.collect()) == seen.value == 100
+
+
 def test_positive_probability_of_a_model_that_only_saw_label_zero_is_zero(spark):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
