@@ -137,6 +137,15 @@ def test_churn_classifier_separates_the_label(spark, mid_dir):
         assert auc >= 0.9
 
 
+def test_small_rows_reach_a_forest_in_enough_partitions(spark):
+    """Made-up rows that would fit into one partition, but take long in 500 trees."""
+    rows = spark.range(4 * models.FOREST_ROWS).coalesce(1)
+    spread = models._over_all_cores(rows)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread.collect()) == list(range(4 * models.FOREST_ROWS))
+    assert models._over_all_cores(spark.range(50).coalesce(1)).rdd.getNumPartitions() == 1
+
+
 def test_a_training_set_is_computed_once(spark):
     """Made-up rows that count how often they are made."""
     seen = spark.sparkContext.accumulator(0)
