@@ -2,7 +2,7 @@
 
 Q(s, a) is a boosted-tree regressor on the eight state values plus the action.
 Each iteration relabels every transition with r + γ·(1 - done)·max_a' Q(s', a')
-using the previous fit, stores the targets (cutting the lineage), and refits.
+using the previous fit, and refits. The fit reads the new targets once.
 """
 
 from __future__ import annotations
@@ -31,8 +31,7 @@ def learn_policy(transitions: DataFrame, iterations: int = 10, gamma: float = 0.
     for _ in range(iterations):
         if model is not None:
             best = F.greatest(*[model.predicted(_features("next_state", F.lit(action))) for action in (0, 1)])
-            data = materialize(transitions.withColumn(
-                "target", F.col("reward") + gamma * F.when(F.col("done"), 0.0).otherwise(best)))
+            data = transitions.withColumn("target", F.col("reward") + gamma * F.when(F.col("done"), 0.0).otherwise(best))
         model = fit_boosted(data, _features("state", F.col("action")), "target", maxIter=trees, maxDepth=depth)
     return model
 
