@@ -50,3 +50,15 @@ def test_a_level_of_a_tree_starts_one_stage(spark, rows):
     jobs = tracker.getJobIdsForGroup("grow")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 60 <= len(jobs) <= 75
+
+
+def test_sums_and_residuals_do_not_depend_on_how_many_rows_go_together(monkeypatch):
+    rng = np.random.default_rng(2)
+    block = rng.integers(0, boosting.BINS, (3, 1000)).astype(np.uint8), rng.integers(-9, 9, 1000).astype(np.float32), 900, 0
+    tree = np.array([0, 1, 2]), np.array([9, 20, 5]), np.array([1.0, 2.0, 3.0, 4.0])
+    found = []
+    for step in (1000, 7):
+        monkeypatch.setattr(boosting, "STEP", step)
+        found.append((*boosting._sums(*tree[:2], 2, 42, 1, 0.8, block), boosting._corrected(tree, block)[1]))
+    assert all((a == b).all() for a, b in zip(*found))
+    assert 600 < found[0][0][0, 0].sum() < 800

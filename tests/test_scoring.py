@@ -67,6 +67,28 @@ def test_a_model_that_cannot_be_trained_leaves_null_scores_only_for_itself(spark
         ("broken_model", "a", True), ("broken_model", "b", True), ("made_up_model", "a", False), ("made_up_model", "b", False)}
 
 
+def test_a_missing_model_is_trained_on_the_rows_that_are_scored(spark):
+    """Made-up rows that count how often they are made."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def eta_training_set(session, source, as_of):
+        def counted(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+        made_up = session.range(100).select(F.col("id").cast("string").alias("ride_id"), *[
+            F.col("id").cast("double").alias(c) for c in models.TRAINING_SET_COLUMNS["eta_training_set"]])
+        return made_up.mapInPandas(counted, made_up.schema)
+
+    def fitted(session, source, as_of, rows):
+        rows = models._stored_rows(eta_training_set, session, source, as_of, rows)
+        models._fit_gbt(rows, ["speed_kmh"], "duration_min", maxIter=2).write().overwrite().save(registry.model_path(session, "counted_model"))
+        return rows
+
+    found = scoring.entity_model_scores(spark, None, entities={"counted_model": (eta_training_set, "ride_id", fitted)})
+    assert found.where("prediction is not null").count() == seen.value == 100
+
+
 def test_weekly_report_has_a_row_per_model_even_if_one_fails(spark, small_dir):
     def quick(session, source, as_of):
         made_up = session.createDataFrame([(1.0, 1.0), (2.0, 2.0)], "prediction double, actual double")
