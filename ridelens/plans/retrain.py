@@ -8,6 +8,7 @@ run, whether its trainer's gate passed, and its metrics as a map.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,12 +34,14 @@ def _trainers() -> dict:
 
 
 def weekly_retrain_all(spark, source, as_of=T.AS_OF, threshold_set: str = "trainer", trainers: dict | None = None) -> DataFrame:
-    """Features, then all trainers side by side, then a consolidated gate report (one row per model)."""
+    """Features and all trainers side by side, then a consolidated gate report (one row per model)."""
     from ridelens.plans.ml.scoring import side_by_side
-    features = materialize(feature_store_refresh(spark, source, as_of).agg(
-        F.count(F.when(F.col("status") == "success", 1)).alias("feature_families_ok")))
     trainers = _trainers() if trainers is None else trainers
-    rows = side_by_side({model: lambda train=train: train(spark, source, as_of).count() for model, train in trainers.items()})
+    with ThreadPoolExecutor(1) as pool:  # no trainer reads the stored features
+        refreshed = pool.submit(feature_store_refresh, spark, source, as_of)
+        rows = side_by_side({model: lambda train=train: train(spark, source, as_of).count() for model, train in trainers.items()})
+    features = materialize(refreshed.result().agg(
+        F.count(F.when(F.col("status") == "success", 1)).alias("feature_families_ok")))
     trained = [(model, "failed" if n is None else "trained", None if n is None else registry.run_id_for(model, as_of)) for model, n in rows.items()]
     status = spark.createDataFrame(trained, "model string, training string, run_id string")
     runs = registry.logged_runs(spark).join(status.select("model", "run_id"), ["model", "run_id"])
